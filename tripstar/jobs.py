@@ -11,9 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstar.plans import analytics, quality, star
+from tripstar.plans import analytics, load, quality, star
 from tripstar.plans import staging as staging_plans
 from tripstar.plans.dataset import TripTables
+from tripstar.plans.warehouse import Warehouse
+from tripstar.schema import DEFAULT_ROW_CAP
+
+# A lookup file name that a data folder does not hold, for the load without a lookup.
+MISSING_LOOKUP = "taxi_zone_lookup.csv"
 
 
 def _tables(spark: SparkSession, data_dir: str) -> TripTables:
@@ -77,11 +82,146 @@ def unknown_location_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.unknown_location_trips(t.staging(), t.zones())
 
 
-# ----------------------------------------------------------------- dimensions
+# ----------------------------------------------------------------- staging tables
+
+
+def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    return Warehouse.for_source(spark, data_dir)
+
+
+def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the raw trip file and publish it as the staging table."""
+    t = _tables(spark, data_dir)
+    return load.stage_to_warehouse(_warehouse(spark, data_dir), [t.raw_path], t.load_ts)
+
+
+def stage_trips_capped(spark: SparkSession, data_dir: str, cap: int = DEFAULT_ROW_CAP) -> DataFrame:
+    """Stage only the first `cap` rows of the raw trip file, in file order."""
+    t = _tables(spark, data_dir)
+    return load.stage_to_warehouse(_warehouse(spark, data_dir), [t.raw_path], t.load_ts, cap)
+
+
+def stage_trips_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the all-text trip export."""
+    t = _tables(spark, data_dir)
+    return load.stage_to_warehouse(_warehouse(spark, data_dir), [t.text_path], t.load_ts)
+
+
+def stage_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage both trip files as one staging table, all or nothing."""
+    t = _tables(spark, data_dir)
+    return load.stage_to_warehouse(_warehouse(spark, data_dir), [t.raw_path, t.text_path], t.load_ts)
+
+
+def data_quality_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score staging against the six rules in one pass and publish the results table."""
+    t = _tables(spark, data_dir)
+    wh = _warehouse(spark, data_dir)
+    return wh.replace("data_quality_results", quality.data_quality_results(t.staging(), t.load_ts, t.window))
+
+
+def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine staged rows that fail any rule, with one flag per rule."""
+    t = _tables(spark, data_dir)
+    return _warehouse(spark, data_dir).replace("rejected_trips", quality.rejected_trips(t.staging(), t.window))
+
+
+# ----------------------------------------------------------------- dimensions and fact
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the date dimension of valid trips."""
+    return _warehouse(spark, data_dir).replace("dim_date", _tables(spark, data_dir).dim_date())
+
+
+def dim_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the vendor dimension of every staged vendor id."""
+    return _warehouse(spark, data_dir).replace("dim_vendor", star.dim_vendor(_tables(spark, data_dir).staging()))
+
+
+def dim_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the payment type dimension of every staged payment id."""
+    df = star.dim_payment_type(_tables(spark, data_dir).staging())
+    return _warehouse(spark, data_dir).replace("dim_payment_type", df)
 
 
-def dim_vendor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_vendor(_tables(spark, data_dir).staging())
+def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the location dimension of every staged location id."""
+    return _warehouse(spark, data_dir).replace("dim_location", _tables(spark, data_dir).dim_location())
+
+
+def dim_location_without_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the location dimension when the lookup file is missing: all attributes Unknown."""
+    t = _tables(spark, data_dir)
+    lookup = t.optional_lookup(t.path(MISSING_LOOKUP))
+    return _warehouse(spark, data_dir).replace("dim_location", star.dim_location(t.staging(), lookup))
+
+
+def dim_location_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add this load's location ids to the prior location dimension; prior rows never change."""
+    t = _tables(spark, data_dir)
+    merged = star.merge_dim_location(t.prior_zone_dim, t.staging(), t.lookup())
+    return _warehouse(spark, data_dir).replace("dim_location", merged)
+
+
+def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and publish the trip fact; trip_id runs 1 to N."""
+    wh = _warehouse(spark, data_dir)
+    path = load.write_fact(wh, _tables(spark, data_dir).fact_trips())
+    wh.publish({"fact_trips": path})
+    return wh.read_path(path, "fact_trips")
+
+
+def fact_clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact one folder per pickup date, sorted by payment type and locations."""
+    return fact_trips(spark, data_dir)
+
+
+# ----------------------------------------------------------------- warehouse
+
+
+def _refreshed(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
+    t = _tables(spark, data_dir)
+    wh = _warehouse(spark, data_dir)
+    staging = load.stage_to_warehouse(wh, [t.raw_path], t.load_ts)
+    counts = load.refresh_warehouse(wh, staging, t.optional_lookup(t.lookup_path), t.window, t.load_ts)
+    return wh, counts
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage, rebuild, check and publish all six warehouse tables; row counts per table."""
+    return _refreshed(spark, data_dir)[1]
+
+
+def daily_taxi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published daily report view over a freshly refreshed warehouse."""
+    wh, _ = _refreshed(spark, data_dir)
+    return load.report_view(wh)
+
+
+def warehouse_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicate keys and NULLs in the published warehouse tables."""
+    wh, _ = _refreshed(spark, data_dir)
+    return load.warehouse_key_checks(spark, load.published_tables(wh))
+
+
+def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose foreign keys match no dimension row, per key."""
+    wh, _ = _refreshed(spark, data_dir)
+    return load.fact_orphan_keys(spark, load.published_tables(wh))
+
+
+def post_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of the published load, failing at the first broken condition."""
+    wh, _ = _refreshed(spark, data_dir)
+    return load.gate(wh, _tables(spark, data_dir).window)
+
+
+def end_to_end_load(spark: SparkSession, data_dir: str, cap: int | None = None) -> DataFrame:
+    """Stage, refresh and gate in order, stopping at the first error; the gate's row."""
+    t = _tables(spark, data_dir)
+    wh = _warehouse(spark, data_dir)
+    return load.full_load(wh, [t.raw_path], t.optional_lookup(t.lookup_path), t.window, cap)
 
 
 # ----------------------------------------------------------------- trip analytics

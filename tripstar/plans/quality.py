@@ -68,3 +68,15 @@ DQ_FAILURES_BY_DAY_SQL = f"""
 WITH {_RELATIONS}
 {failures_sql("CAST(tpep_pickup_datetime AS DATE)", "pickup_date")}
 """
+
+
+def _files_relations() -> str:
+    from tripstar.plans.staging import STAGED_FILES_SQL
+
+    return f"staging AS ({STAGED_FILES_SQL})"
+
+
+DQ_FAILURES_BY_SOURCE_FILE_SQL = f"""
+WITH {_files_relations()}
+{failures_sql("source_file", "source_file")}
+"""

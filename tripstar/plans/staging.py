@@ -25,7 +25,7 @@ from tripstar.schema import (
     STAGING_SCHEMA,
     TIME_COLUMNS,
 )
-from tripstar.sources.files import FILE_NAME, first_rows_in_file_order, raw_row_counts, read_trip_files
+from tripstar.sources.files import file_name, first_rows_in_file_order, raw_row_counts, read_trip_files
 
 CONFORMED_SCHEMA = T.StructType([STAGING_SCHEMA[c] for c in CONFORMED_COLUMNS])
 
@@ -47,7 +47,7 @@ def stage(raw: DataFrame, load_ts: dt.datetime, source_file: Column | None = Non
     `raw` must come straight from a file scan so that each row's file name is known.
     """
     cols = conform_columns(raw, CONFORMED_SCHEMA, SOURCE_RENAMES, convert_trip_column)
-    tag = FILE_NAME if source_file is None else source_file
+    tag = file_name() if source_file is None else source_file
     return raw.select(
         *cols,
         tag.cast("string").alias("source_file"),
@@ -168,3 +168,62 @@ SELECT CAST(VendorID AS INTEGER) AS vendor_id,
        'taxi_trips_raw.parquet' AS source_file
 FROM taxi_trips_raw
 """
+
+
+def _duckdb_text_id(column: str) -> str:
+    number = f"TRY_CAST({column} AS DOUBLE)"
+    return f"CASE WHEN isfinite({number}) THEN CAST({number} AS INTEGER) END"
+
+
+def _duckdb_text_time(column: str) -> str:
+    shape = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+    return f"CASE WHEN regexp_matches({column}, '{shape}') THEN TRY_CAST({column} AS TIMESTAMP) END"
+
+
+def _duckdb_text_measure(column: str) -> str:
+    return f"CAST({column} AS DECIMAL(18,4))"
+
+
+# Reference SQL (DuckDB) for staging the all-text export, view taxi_trips_text, without
+# load_datetime. Its measures hold numeric text only, so a plain cast states them.
+STAGING_TEXT_SQL = f"""
+SELECT {_duckdb_text_id("VendorID")} AS vendor_id,
+       {_duckdb_text_time("tpep_pickup_datetime")} AS tpep_pickup_datetime,
+       {_duckdb_text_time("tpep_dropoff_datetime")} AS tpep_dropoff_datetime,
+       {_duckdb_text_measure("passenger_count")} AS passenger_count,
+       {_duckdb_text_measure("trip_distance")} AS trip_distance,
+       {_duckdb_text_measure("RatecodeID")} AS ratecode_id,
+       store_and_fwd_flag,
+       {_duckdb_text_id("PULocationID")} AS pickup_location_id,
+       {_duckdb_text_id("DOLocationID")} AS dropoff_location_id,
+       {_duckdb_text_id("payment_type")} AS payment_type_id,
+       {_duckdb_text_measure("fare_amount")} AS fare_amount,
+       {_duckdb_text_measure("extra")} AS extra,
+       {_duckdb_text_measure("mta_tax")} AS mta_tax,
+       {_duckdb_text_measure("tip_amount")} AS tip_amount,
+       {_duckdb_text_measure("tolls_amount")} AS tolls_amount,
+       {_duckdb_text_measure("improvement_surcharge")} AS improvement_surcharge,
+       {_duckdb_text_measure("total_amount")} AS total_amount,
+       CAST(NULL AS DECIMAL(18,4)) AS congestion_surcharge,
+       {_duckdb_text_measure("airport_fee")} AS airport_fee,
+       'taxi_trips_text.parquet' AS source_file
+FROM taxi_trips_text
+"""
+
+RAW_TRIP_COUNT_SQL = """
+SELECT 'taxi_trips_raw.parquet' AS source_file, COUNT(*) AS raw_rows FROM taxi_trips_raw
+UNION ALL SELECT 'taxi_trips_text.parquet', COUNT(*) FROM taxi_trips_text
+"""
+
+STAGED_FILES_SQL = f"({STAGING_RAW_SQL}) UNION ALL ({STAGING_TEXT_SQL})"
+
+STAGING_NULL_PROFILE_SQL = f"""
+WITH s AS ({STAGED_FILES_SQL}),
+u AS (
+    UNPIVOT (SELECT source_file, {", ".join(f"CAST({c} IS NULL AS INTEGER) AS {c}" for c in CONFORMED_COLUMNS)} FROM s)
+    ON {", ".join(CONFORMED_COLUMNS)} INTO NAME column_name VALUE is_null
+)
+SELECT source_file, column_name, CAST(SUM(is_null) AS BIGINT) AS null_count, COUNT(*) AS row_count,
+       CAST(SUM(is_null) AS DOUBLE) / COUNT(*) AS null_share
+FROM u GROUP BY source_file, column_name
+"""

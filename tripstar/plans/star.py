@@ -323,3 +323,69 @@ zones AS (
     )
 )
 """
+
+
+def _relations():
+    from tripstar.plans.staging import STAGING_RAW_SQL
+
+    return reference_relations(STAGING_RAW_SQL)
+
+
+DIM_DATE_SQL = f"""
+WITH {_relations()},
+d AS (
+    SELECT DISTINCT CAST(tpep_pickup_datetime AS DATE) AS full_date FROM staging WHERE {VALID_TRIPS_CONDITION_SQL}
+    UNION SELECT DISTINCT CAST(tpep_dropoff_datetime AS DATE) FROM staging WHERE {VALID_TRIPS_CONDITION_SQL}
+)
+SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_id, full_date,
+       CAST(year(full_date) AS INTEGER) AS year, CAST(quarter(full_date) AS INTEGER) AS quarter,
+       CAST(month(full_date) AS INTEGER) AS month, CAST(day(full_date) AS INTEGER) AS day,
+       CAST(dayofweek(full_date) AS INTEGER) AS day_of_week, rpad(dayname(full_date), 9, ' ') AS day_name,
+       dayofweek(full_date) IN (0, 6) AS is_weekend
+FROM d
+"""
+
+DIM_VENDOR_SQL = f"""
+WITH {_relations()}
+SELECT DISTINCT vendor_id,
+       CASE vendor_id WHEN 1 THEN 'Creative Mobile Technologies' WHEN 2 THEN 'VeriFone Inc.'
+            ELSE 'Unknown vendor ' || CAST(vendor_id AS VARCHAR) END AS vendor_name
+FROM staging WHERE vendor_id IS NOT NULL
+"""
+
+DIM_PAYMENT_TYPE_SQL = f"""
+WITH {_relations()}
+SELECT DISTINCT payment_type_id,
+       CASE payment_type_id WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No charge'
+            WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided trip' ELSE 'Other' END AS payment_type_name
+FROM staging WHERE payment_type_id IS NOT NULL
+"""
+
+_LOCATION_IDS_SQL = """
+ids AS (
+    SELECT pickup_location_id AS location_id FROM staging WHERE pickup_location_id IS NOT NULL
+    UNION SELECT dropoff_location_id FROM staging WHERE dropoff_location_id IS NOT NULL
+)
+"""
+
+DIM_LOCATION_SQL = f"""
+WITH {_relations()}, {_LOCATION_IDS_SQL}
+SELECT i.location_id, COALESCE(z.borough, 'Unknown') AS borough, COALESCE(z.zone, 'Unknown') AS zone,
+       COALESCE(z.service_zone, 'Unknown') AS service_zone
+FROM ids i LEFT JOIN zones z ON i.location_id = z.location_id
+"""
+
+DIM_LOCATION_WITHOUT_LOOKUP_SQL = f"""
+WITH {_relations()}, {_LOCATION_IDS_SQL}
+SELECT location_id, 'Unknown' AS borough, 'Unknown' AS zone, 'Unknown' AS service_zone FROM ids
+"""
+
+DIM_LOCATION_INSERT_IF_ABSENT_SQL = f"""
+WITH {_relations()}, {_LOCATION_IDS_SQL},
+prior AS (SELECT CAST(location_id AS INTEGER) AS location_id, borough, zone, service_zone FROM zone_dim_prior)
+SELECT * FROM prior
+UNION ALL
+SELECT i.location_id, COALESCE(z.borough, 'Unknown'), COALESCE(z.zone, 'Unknown'), COALESCE(z.service_zone, 'Unknown')
+FROM ids i LEFT JOIN zones z ON i.location_id = z.location_id
+WHERE i.location_id NOT IN (SELECT location_id FROM prior)
+"""

@@ -8,9 +8,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-FILE_NAME = F.col("_metadata.file_name")
-FILE_PATH = F.col("_metadata.file_path")
-ROW_INDEX = F.col("_metadata.row_index")
+def file_name() -> F.Column:
+    """Base name of the file a scanned row came from."""
+    return F.col("_metadata.file_name")
+
+
+def file_path() -> F.Column:
+    return F.col("_metadata.file_path")
+
+
+def row_index() -> F.Column:
+    """Position of a scanned row within its file, counted from 0."""
+    return F.col("_metadata.row_index")
 
 
 def read_trip_files(
@@ -30,7 +39,7 @@ def raw_row_counts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """
     frames = [
         read_trip_files(spark, p)
-        .select(FILE_NAME.alias("source_file"))
+        .select(file_name().alias("source_file"))
         .groupBy("source_file")
         .agg(F.count(F.lit(1)).alias("raw_rows"))
         for p in paths
@@ -52,15 +61,15 @@ def first_rows_in_file_order(raw: DataFrame, cap: int | None) -> DataFrame:
         return raw
     files = raw.inputFiles()
     if len(files) <= 1:
-        return raw.where(ROW_INDEX < F.lit(cap))
-    counts = raw.select(FILE_NAME.alias("_file_name"), FILE_PATH.alias("_file_path")).groupBy(
+        return raw.where(row_index() < F.lit(cap))
+    counts = raw.select(file_name().alias("_file_name"), file_path().alias("_file_path")).groupBy(
         "_file_name", "_file_path"
     ).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_file_name", "_file_path").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_file_path", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
     ).where(F.col("_offset") < F.lit(cap))
-    tagged = raw.withColumn("_file_path", FILE_PATH).withColumn("_row_index", ROW_INDEX)
+    tagged = raw.withColumn("_file_path", file_path()).withColumn("_row_index", row_index())
     kept = tagged.join(F.broadcast(offsets), "_file_path").where(
         F.col("_offset") + F.col("_row_index") < F.lit(cap)
     )

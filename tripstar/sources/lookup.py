@@ -51,3 +51,17 @@ def read_optional_zone_lookup(spark: SparkSession, path: str | None) -> DataFram
             return spark.createDataFrame([], LOOKUP_SCHEMA)
         raise
     return conform_lookup(df)
+
+
+def _token_list_sql() -> str:
+    return ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
+
+
+# Reference SQL (DuckDB) for the lookup load over the zone_lookup table.
+ZONE_LOOKUP_LOAD_SQL = f"""
+SELECT CAST(LocationID AS INTEGER) AS location_id,
+       CASE WHEN Borough IN ({_token_list_sql()}) THEN NULL ELSE Borough END AS borough,
+       CASE WHEN Zone IN ({_token_list_sql()}) THEN NULL ELSE Zone END AS zone,
+       CASE WHEN service_zone IN ({_token_list_sql()}) THEN NULL ELSE service_zone END AS service_zone
+FROM zone_lookup
+"""
