@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstar.plans import analytics, load, quality, star
+from tripstar.plans import analytics, insights, load, quality, star
 from tripstar.plans import staging as staging_plans
 from tripstar.plans.dataset import TripTables
 from tripstar.plans.warehouse import Warehouse
@@ -375,3 +375,36 @@ def revenue_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_7day_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing seven-day trips and revenue."""
     return analytics.rolling_7day_trips(_tables(spark, data_dir).report())
+
+
+# ----------------------------------------------------------------- graphs and models
+
+
+def zone_flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones ranked by PageRank in the trip-weighted flow graph."""
+    return insights.zone_flow_pagerank(_tables(spark, data_dir).fact())
+
+
+def zone_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of the zone graph linked by trips."""
+    return insights.zone_connected_components(_tables(spark, data_dir).fact())
+
+
+def fare_amount_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares fit of total amount on distance and duration."""
+    return insights.fare_amount_regression(_tables(spark, data_dir).fact())
+
+
+def trip_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical kinds of trips by distance, duration and amount."""
+    return insights.trip_kmeans_clusters(_tables(spark, data_dir).fact())
+
+
+def tip_given_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out quality of a model predicting whether a trip is tipped."""
+    return insights.tip_given_classifier(_tables(spark, data_dir).fact())
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly pickups per zone forecast for the week after the data."""
+    return insights.zone_demand_forecast(_tables(spark, data_dir).fact())
