@@ -16,9 +16,13 @@ from tripstar.plans import staging as staging_plans
 from tripstar.plans.dataset import TripTables
 from tripstar.plans.warehouse import Warehouse
 from tripstar.schema import DEFAULT_ROW_CAP
+from tripstar.streaming import trips as stream
 
 # A lookup file name that a data folder does not hold, for the load without a lookup.
 MISSING_LOOKUP = "taxi_zone_lookup.csv"
+# Names of arriving trip files of each kind, for the streaming jobs.
+RAW_TRIPS_GLOB = "taxi_trips_raw*.parquet"
+TEXT_TRIPS_GLOB = "taxi_trips_text*.parquet"
 
 
 def _tables(spark: SparkSession, data_dir: str) -> TripTables:
@@ -408,3 +412,50 @@ def tip_given_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly pickups per zone forecast for the week after the data."""
     return insights.zone_demand_forecast(_tables(spark, data_dir).fact())
+
+
+# ----------------------------------------------------------------- streaming
+
+
+def _stream_folders(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
+    """Output and checkpoint folders of one streaming job over one source folder.
+
+    They are stable across runs, so running the job again resumes from its checkpoint.
+    """
+    root = _warehouse(spark, data_dir).root
+    return f"{root}/stream/{job}/output", f"{root}/stream/{job}/checkpoint"
+
+
+def streaming_stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage both trip file kinds as a stream into one staging folder, each file once."""
+    t = _tables(spark, data_dir)
+    out, ckpt = _stream_folders(spark, data_dir, "staging")
+    return stream.stream_staging(spark, [stream.raw_feed(t.path(RAW_TRIPS_GLOB), t.data_dir), stream.text_feed(t.path(TEXT_TRIPS_GLOB), t.data_dir)], out, ckpt)
+
+
+def streaming_dq_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality check counts kept current over streamed staging."""
+    t = _tables(spark, data_dir)
+    out, ckpt = _stream_folders(spark, data_dir, "dq_counts")
+    return stream.stream_quality_counts(spark, [stream.raw_feed(t.path(RAW_TRIPS_GLOB), t.data_dir)], out, ckpt, t.window)
+
+
+def streaming_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report kept current over streamed trips."""
+    t = _tables(spark, data_dir)
+    out, ckpt = _stream_folders(spark, data_dir, "daily_report")
+    return stream.stream_daily_report(spark, [stream.raw_feed(t.path(RAW_TRIPS_GLOB), t.data_dir)], out, ckpt, t.window)
+
+
+def streaming_hourly_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips and revenue per pickup hour and zone, kept current over streamed trips."""
+    t = _tables(spark, data_dir)
+    out, ckpt = _stream_folders(spark, data_dir, "hourly_zone_counts")
+    return stream.stream_hourly_zone_counts(spark, [stream.raw_feed(t.path(RAW_TRIPS_GLOB), t.data_dir)], out, ckpt, t.window)
+
+
+def streaming_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed valid trips appended to the fact once per source row hash."""
+    t = _tables(spark, data_dir)
+    out, ckpt = _stream_folders(spark, data_dir, "dedup_fact")
+    return stream.stream_dedup_fact(spark, [stream.raw_feed(t.path(RAW_TRIPS_GLOB), t.data_dir)], out, ckpt, t.window)

@@ -41,17 +41,21 @@ def convert_trip_column(c: Column, source_type: T.DataType, field: T.StructField
     return cast_measure(c, source_type, field.name)
 
 
-def stage(raw: DataFrame, load_ts: dt.datetime, source_file: Column | None = None) -> DataFrame:
+def stage(
+    raw: DataFrame, load_ts: dt.datetime | Column, source_file: Column | None = None
+) -> DataFrame:
     """Conform a trip file scan to staging: 19 trip columns, the file's base name, the load time.
 
-    `raw` must come straight from a file scan so that each row's file name is known.
+    `raw` must come straight from a file scan (batch or stream) so that each row's file
+    name is known. `load_ts` is one run time, or a Column such as a stream's batch time.
     """
     cols = conform_columns(raw, CONFORMED_SCHEMA, SOURCE_RENAMES, convert_trip_column)
     tag = file_name() if source_file is None else source_file
+    stamp = load_ts if isinstance(load_ts, Column) else ntz_literal(load_ts)
     return raw.select(
         *cols,
         tag.cast("string").alias("source_file"),
-        ntz_literal(load_ts).alias("load_datetime"),
+        stamp.cast("timestamp_ntz").alias("load_datetime"),
     )
 
 

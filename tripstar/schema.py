@@ -164,3 +164,54 @@ FACT_SCHEMA = T.StructType(
     ]
 )
 FACT_COLUMNS = [f.name for f in FACT_SCHEMA.fields]
+
+# File kinds read as streams, with their schemas fixed in advance.
+RAW_TRIP_SCHEMA = T.StructType(
+    [
+        T.StructField("VendorID", T.IntegerType()),
+        T.StructField("tpep_pickup_datetime", T.TimestampNTZType()),
+        T.StructField("tpep_dropoff_datetime", T.TimestampNTZType()),
+        T.StructField("passenger_count", T.DoubleType()),
+        T.StructField("trip_distance", T.DoubleType()),
+        T.StructField("RatecodeID", T.DoubleType()),
+        T.StructField("store_and_fwd_flag", T.StringType()),
+        T.StructField("PULocationID", T.IntegerType()),
+        T.StructField("DOLocationID", T.IntegerType()),
+        T.StructField("payment_type", T.LongType()),
+        T.StructField("fare_amount", T.DoubleType()),
+        T.StructField("extra", T.DoubleType()),
+        T.StructField("mta_tax", T.DoubleType()),
+        T.StructField("tip_amount", T.DoubleType()),
+        T.StructField("tolls_amount", T.DoubleType()),
+        T.StructField("improvement_surcharge", T.DoubleType()),
+        T.StructField("total_amount", T.DoubleType()),
+        T.StructField("congestion_surcharge", T.DoubleType()),
+        T.StructField("Airport_fee", T.DoubleType()),
+    ]
+)
+TEXT_TRIP_SCHEMA = T.StructType(
+    [
+        T.StructField(name, T.StringType())
+        for name in [
+            "VendorID",
+            "tpep_pickup_datetime",
+            "tpep_dropoff_datetime",
+            "passenger_count",
+            "trip_distance",
+            "RatecodeID",
+            "store_and_fwd_flag",
+            "PULocationID",
+            "DOLocationID",
+            "payment_type",
+            "fare_amount",
+            "extra",
+            "mta_tax",
+            "tip_amount",
+            "tolls_amount",
+            "improvement_surcharge",
+            "total_amount",
+            "airport_fee",
+            "dispatch_note",
+        ]
+    ]
+)
