@@ -6,8 +6,9 @@ partition: rows are tagged with their partition and position, the per-partition
 The data itself is never shuffled. For the same input files and settings the numbering
 is the same on every run, and a recomputed partition gets the same numbers.
 
-The input must not contain a shuffle (a file scan with filters and projections is fine),
-because row order inside a shuffled partition is not stable between recomputations.
+Row order inside each partition must be reproducible: a file scan with filters and
+projections, or a shuffle followed by a sort on a total order. (Rows arriving from a
+shuffle without a sort come in fetch order, which can change when a task is recomputed.)
 """
 
 from __future__ import annotations

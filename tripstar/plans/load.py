@@ -29,7 +29,6 @@ WAREHOUSE_TABLES = [
     "dim_location",
     "fact_trips",
 ]
-FACT_SORT_KEYS = ["payment_type_id", "pickup_location_id", "dropoff_location_id", "trip_id"]
 
 
 class WarehouseCheckError(RuntimeError):
@@ -38,8 +37,11 @@ class WarehouseCheckError(RuntimeError):
 
 def write_fact(wh: Warehouse, fact: DataFrame) -> str:
     """Store the fact one folder per pickup date, sorted within each date by payment type
-    and locations, so date filters read only their folders and the others skip row groups."""
-    return wh.write("fact_trips", fact, partition_by="pickup_date_id", sort_by=FACT_SORT_KEYS)
+    and locations, so date filters read only their folders and the others skip row groups.
+
+    `fact` comes from star.fact_trips, already range-partitioned and sorted in that order.
+    """
+    return wh.write("fact_trips", fact, partition_by="pickup_date_id", clustered=True)
 
 
 def stage_to_warehouse(
@@ -108,8 +110,7 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Rebuild the six warehouse tables from staging and the lookup, check, then publish.
 
-    `staging` should be the published staging table (a file scan), so the fact's
-    surrogate key is computed without a shuffle. The fact is written first and dim_date
+    The fact is numbered and clustered by one range shuffle and written first; dim_date
     is read off its two small date-key columns. Key and foreign-key checks run on the
     written folders; any violation raises and nothing is published. Otherwise all six
     tables go live in one publish and the report view is repointed.

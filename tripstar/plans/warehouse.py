@@ -12,16 +12,19 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import os
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tripstar.schema import FACT_COLUMNS
 from tripstar.session import run_id, shared_dir
 
 LOG = "_published"
+LOG_SCHEMA = "run_id string, table_name string, path string, schema_json string, published_at timestamp_ntz"
 
 
 class Warehouse:
@@ -30,6 +33,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict[str, T.StructType] = {}
 
     @classmethod
     def for_source(cls, spark: SparkSession, source: str) -> "Warehouse":
@@ -48,6 +52,7 @@ class Warehouse:
         df: DataFrame,
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
+        clustered: bool = False,
     ) -> str:
         """Write df to a fresh folder for table `name` and return the folder.
 
@@ -55,12 +60,17 @@ class Warehouse:
         the files. With one, rows are rebalanced by it (adaptive execution splits a
         skewed value over several tasks), sorted by it and `sort_by` within each task,
         and written one folder per value, so a filter on the column reads only its
-        folders and the sort keys give tight min/max statistics for skipping.
+        folders and the sort keys give tight min/max statistics for skipping. With
+        `clustered`, df already arrives range-partitioned and sorted that way and is
+        written as it is, without another shuffle.
         """
         path = self.new_path(name)
+        self._schemas[path] = df.schema
         if partition_by is None:
             out = df.hint("rebalance")
             out.write.parquet(path)
+        elif clustered:
+            df.write.partitionBy(partition_by).parquet(path)
         else:
             out = df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
             out.write.partitionBy(partition_by).parquet(path)
@@ -72,27 +82,40 @@ class Warehouse:
         """Make the given folders live, all in one append to the publish log."""
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rid = run_id()
-        rows = [(rid, name, path, stamp) for name, path in versions.items()]
-        log = self.spark.createDataFrame(
-            rows, "run_id string, table_name string, path string, published_at timestamp_ntz"
-        )
+        rows = [(rid, name, path, self._schemas[path].json(), stamp) for name, path in versions.items()]
+        log = self.spark.createDataFrame(rows, LOG_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/{LOG}")
 
-    def current_paths(self) -> dict[str, str]:
-        """Table name to live folder; one small row per table."""
+    def _live(self) -> dict[str, tuple[str, str]]:
         try:
-            log = self.spark.read.parquet(f"{self.root}/{LOG}")
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/{LOG}")
+            latest = log.groupBy("table_name").agg(
+                F.max_by(F.struct("path", "schema_json"), "run_id").alias("v")
+            )
+            rows = latest.collect()
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
                 return {}
             raise
-        latest = log.groupBy("table_name").agg(F.max_by("path", "run_id").alias("path"))
-        return {r["table_name"]: r["path"] for r in latest.collect()}
+        return {r["table_name"]: (r["v"]["path"], r["v"]["schema_json"]) for r in rows}
+
+    def current_paths(self) -> dict[str, str]:
+        """Table name to live folder; one small row per table."""
+        live = self._live()
+        for path, schema_json in live.values():
+            self._schemas.setdefault(path, T.StructType.fromJson(json.loads(schema_json)))
+        return {name: path for name, (path, _) in live.items()}
 
     def read_path(self, path: str, name: str | None = None) -> DataFrame:
-        df = self.spark.read.parquet(path)
-        if name == "fact_trips" or (name is None and "pickup_date_id" in df.columns and "trip_id" in df.columns):
-            df = df.select(*FACT_COLUMNS)
+        """Read a written folder with the schema it was written with (empty folders included)."""
+        schema = self._schemas.get(path)
+        if schema is None:
+            self.current_paths()
+            schema = self._schemas.get(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        df = reader.parquet(path)
+        if schema is not None:
+            df = df.select(*schema.fieldNames())
         return df
 
     def table(self, name: str) -> DataFrame:
