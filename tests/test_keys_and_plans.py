@@ -3,7 +3,10 @@
 import re
 
 from conftest import LOAD_TS
-from tripstar.operators.keys import with_row_numbers
+from pyspark.sql import functions as F
+
+from tripstar.operators import keys
+from tripstar.operators.keys import with_content_numbers, with_row_numbers
 from tripstar.plans import analytics, quality, star
 from tripstar.plans.dataset import TripTables
 
@@ -26,9 +29,26 @@ def test_fact_trip_ids_on_real_file(spark, small_dir):
     t = TripTables(spark, small_dir, load_ts=LOAD_TS)
     ids = [r["trip_id"] for r in t.fact_trips().select("trip_id").collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1))
-    plan = _plan(t.fact_trips())
-    # Only the per-partition counts are shuffled; the trips are not.
-    assert plan.count("Exchange hashpartitioning") <= 1
+
+
+def test_content_numbers_ignore_layout(spark):
+    # Made-up rows with many exact copies, laid out in two different ways.
+    base = spark.range(0, 3000).selectExpr("id % 97 AS a", "CAST(id % 5 AS STRING) AS b")
+    first = with_content_numbers(base.repartition(3), "n")
+    second = with_content_numbers(base.orderBy(F.desc("a")).repartition(11), "n")
+    rows_1 = sorted(tuple(r) for r in first.collect())
+    rows_2 = sorted(tuple(r) for r in second.collect())
+    assert rows_1 == rows_2
+    assert sorted(r[0] for r in rows_1) == list(range(1, 3001))
+
+
+def test_content_numbers_split_large_copy_groups(spark, monkeypatch):
+    monkeypatch.setattr(keys, "EXPANSION_CHUNK", 7)
+    # Made-up input: one row copied 50 times next to a few singletons.
+    df = spark.createDataFrame([(1, "hot")] * 50 + [(i, "cold") for i in range(2, 6)], "a int, b string")
+    got = keys.with_content_numbers(df, "n").collect()
+    assert sorted(r["n"] for r in got) == list(range(1, 55))
+    assert sum(1 for r in got if r["b"] == "hot") == 50
 
 
 def test_quality_report_scans_staging_once(spark, small_dir):

@@ -1,6 +1,10 @@
-"""Surrogate keys numbered 1 to N without moving rows.
+"""Surrogate keys numbered 1 to N without a single-task row_number().
 
-A global row_number() pulls every row through one task. Here each row keeps its
+with_row_numbers numbers rows by position without moving them; with_content_numbers
+numbers them by content, independent of layout. A global row_number() would pull every
+row through one task.
+
+For with_row_numbers, each row keeps its
 partition: rows are tagged with their partition and position, the per-partition counts
 (one small row per partition) become running offsets, and the offsets are broadcast back.
 The data itself is never shuffled. For the same input files and settings the numbering
@@ -32,3 +36,52 @@ def with_row_numbers(df: DataFrame, name: str) -> DataFrame:
     return numbered.select(
         (F.col("_offset") + position + 1).cast("long").alias(name), *[F.col(f"`{c}`") for c in df.columns]
     )
+
+
+# Copies of one row beyond this many are expanded in chunks spread over several tasks.
+EXPANSION_CHUNK = 1_000_000
+
+
+def with_content_numbers(df: DataFrame, name: str, buckets: int | None = None) -> DataFrame:
+    """Add `name`, a bigint numbering the rows 1 to N by their content alone.
+
+    The number depends only on the multiset of rows, never on file layout, partitioning,
+    sampling or retries, so rebuilding the same rows gives the same numbers.
+
+    1. Identical rows collapse into one row with a count (partial aggregation combines a
+       group of copies before the shuffle, however large it is).
+    2. Distinct rows fall into hash buckets; within a bucket a running sum of counts in
+       content order gives each row its start, and per-bucket totals (one small row per
+       bucket, counted from a separate scan) give each bucket its offset.
+    3. Each distinct row expands back into its copies numbered start+1 ... start+count;
+       counts above EXPANSION_CHUNK are expanded chunk by chunk on different tasks.
+    """
+    spark = df.sparkSession
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    b = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*cols), F.lit(b))
+
+    sizes = df.groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_size"))
+    before_bucket = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_b", F.coalesce(F.sum("_size").over(before_bucket), F.lit(0)).alias("_offset"))
+
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).withColumn("_b", bucket)
+    in_bucket = Window.partitionBy("_b").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    started = distinct.withColumn("_before", F.coalesce(F.sum("_n").over(in_bucket), F.lit(0)))
+    started = started.join(F.broadcast(offsets), "_b").withColumn("_start", F.col("_offset") + F.col("_before"))
+
+    few = started.where(F.col("_n") <= EXPANSION_CHUNK).select(
+        *cols, F.explode(F.sequence(F.col("_start") + 1, F.col("_start") + F.col("_n"))).alias(name)
+    )
+    chunks = (
+        started.where(F.col("_n") > EXPANSION_CHUNK)
+        .select(*cols, "_start", "_n", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / EXPANSION_CHUNK))).alias("_c"))
+        .select(
+            *cols,
+            (F.col("_start") + F.col("_c") * EXPANSION_CHUNK).alias("_cs"),
+            F.least(F.col("_n") - F.col("_c") * EXPANSION_CHUNK, F.lit(EXPANSION_CHUNK)).alias("_cn"),
+        )
+        .repartition("_cs")
+    )
+    many = chunks.select(*cols, F.explode(F.sequence(F.col("_cs") + 1, F.col("_cs") + F.col("_cn"))).alias(name))
+    return few.unionByName(many).select(F.col(name).cast("long").alias(name), *cols)

@@ -35,13 +35,17 @@ class WarehouseCheckError(RuntimeError):
     """A built table broke a key or foreign-key check; nothing was published."""
 
 
+FACT_SORT_KEYS = ["payment_type_id", "pickup_location_id", "dropoff_location_id"]
+
+
 def write_fact(wh: Warehouse, fact: DataFrame) -> str:
-    """Store the fact one folder per pickup date, sorted within each date by payment type
+    """Store the fact one folder per pickup date, sorted within each file by payment type
     and locations, so date filters read only their folders and the others skip row groups.
 
-    `fact` comes from star.fact_trips, already range-partitioned and sorted in that order.
+    The numbered fact arrives spread evenly over tasks; each task sorts its rows and
+    writes one file per date it holds, so no further shuffle is needed.
     """
-    return wh.write("fact_trips", fact, partition_by="pickup_date_id", clustered=True)
+    return wh.write("fact_trips", fact, partition_by="pickup_date_id", sort_by=FACT_SORT_KEYS, clustered=True)
 
 
 def stage_to_warehouse(
@@ -110,8 +114,7 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Rebuild the six warehouse tables from staging and the lookup, check, then publish.
 
-    The fact is numbered and clustered by one range shuffle and written first; dim_date
-    is read off its two small date-key columns. Key and foreign-key checks run on the
+    The fact is written first and dim_date is read off its two small date-key columns. Key and foreign-key checks run on the
     written folders; any violation raises and nothing is published. Otherwise all six
     tables go live in one publish and the report view is repointed.
     """

@@ -25,7 +25,7 @@ from tripstar.functions.dates import (
     to_date,
 )
 from tripstar.functions.text import coalesce_default, concat_label, decode_label, row_hash
-from tripstar.operators.keys import with_row_numbers
+from tripstar.operators.keys import with_content_numbers
 from tripstar.operators.setops import insert_if_absent, union_distinct
 from tripstar.plans.rules import valid_condition
 from tripstar.schema import (
@@ -187,39 +187,16 @@ def fact_rows(valid: DataFrame, load_ts: dt.datetime) -> DataFrame:
     )
 
 
-# The fact's storage and numbering order: pickup date, then the columns filters use, then
-# every other column, so that only identical rows tie.
-FACT_ORDER = [
-    "pickup_date_id",
-    "payment_type_id",
-    "pickup_location_id",
-    "dropoff_location_id",
-    "pickup_datetime",
-    "dropoff_datetime",
-    "vendor_id",
-    "dropoff_date_id",
-    "passenger_count",
-    "trip_distance",
-    "fare_amount",
-    "tip_amount",
-    "tolls_amount",
-    "total_amount",
-]
-
-
 def fact_trips(valid: DataFrame, load_ts: dt.datetime) -> DataFrame:
     """One row per valid trip, repeats kept, with trip_id numbering the rows 1 to N.
 
-    Rows are range-partitioned and sorted by FACT_ORDER, ties (identical rows only)
-    broken by scan position, so the range sampler can split even a group of copies
-    holding a large share of all rows. trip_id follows that order, so it depends on the
-    rows, not on how staging happens to be laid out, and is the same on every rerun.
-    The partitions come out clustered by pickup date, ready for a partitioned write.
+    trip_id is derived from the trips' content, load time excluded (see
+    with_content_numbers), so it is the same on every rerun over the same trips however
+    staging happens to be laid out.
     """
-    rows = fact_rows(valid, load_ts).withColumn("_tie", F.monotonically_increasing_id())
-    order = [*FACT_ORDER, "_tie"]
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return with_row_numbers(ordered, "trip_id").select(*FACT_COLUMNS)
+    trips = fact_rows(valid, load_ts).drop("load_datetime")
+    numbered = with_content_numbers(trips, "trip_id")
+    return numbered.withColumn("load_datetime", ntz_literal(load_ts)).select(*FACT_COLUMNS)
 
 
 def daily_report(fact: DataFrame, dates: DataFrame) -> DataFrame:

@@ -61,8 +61,8 @@ class Warehouse:
         skewed value over several tasks), sorted by it and `sort_by` within each task,
         and written one folder per value, so a filter on the column reads only its
         folders and the sort keys give tight min/max statistics for skipping. With
-        `clustered`, df already arrives range-partitioned and sorted that way and is
-        written as it is, without another shuffle.
+        `clustered`, df is already spread evenly over tasks: each task sorts its own rows
+        and writes one file per partition value it holds, without another shuffle.
         """
         path = self.new_path(name)
         self._schemas[path] = df.schema
@@ -70,7 +70,7 @@ class Warehouse:
             out = df.hint("rebalance")
             out.write.parquet(path)
         elif clustered:
-            df.write.partitionBy(partition_by).parquet(path)
+            df.sortWithinPartitions(partition_by, *sort_by).write.partitionBy(partition_by).parquet(path)
         else:
             out = df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
             out.write.partitionBy(partition_by).parquet(path)
@@ -103,7 +103,8 @@ class Warehouse:
         """Table name to live folder; one small row per table."""
         live = self._live()
         for path, schema_json in live.values():
-            self._schemas.setdefault(path, T.StructType.fromJson(json.loads(schema_json)))
+            if schema_json:
+                self._schemas.setdefault(path, T.StructType.fromJson(json.loads(schema_json)))
         return {name: path for name, (path, _) in live.items()}
 
     def read_path(self, path: str, name: str | None = None) -> DataFrame:
