@@ -38,9 +38,9 @@ def decimal_text(c: Column) -> Column:
 
     17.7000 prints as 17.7 and 1.0000 as 1.0, as the value prints when read as a double.
     """
-    plain = c.cast("string")
-    trimmed = F.regexp_replace(plain, r"(\.\d*?)0+$", "$1")
-    return F.regexp_replace(trimmed, r"\.$", ".0")
+    # A fixed-scale decimal always prints with a point, so trimming zeros stops there.
+    trimmed = F.rtrim(c.cast("string"), F.lit("0"))
+    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
 
 
 def timestamp_text(c: Column) -> Column:

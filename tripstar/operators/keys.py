@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripstar.session import ensure_checkpoint_dir
+
 _POSITION_BITS = 33
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
@@ -42,9 +44,15 @@ def with_row_numbers(df: DataFrame, name: str) -> DataFrame:
 EXPANSION_CHUNK = 1_000_000
 
 
-def with_content_numbers(df: DataFrame, name: str, buckets: int | None = None) -> DataFrame:
+def with_content_numbers(
+    df: DataFrame, name: str, key: list[str] | None = None, buckets: int | None = None
+) -> DataFrame:
     """Add `name`, a bigint numbering the rows 1 to N by their content alone.
 
+    `key` may name columns that already identify a row's content (rows equal on them are
+    equal everywhere); buckets and the order within them then use only those. By default
+    every column is the key.
+
     The number depends only on the multiset of rows, never on file layout, partitioning,
     sampling or retries, so rebuilding the same rows gives the same numbers.
 
@@ -52,23 +60,27 @@ def with_content_numbers(df: DataFrame, name: str, buckets: int | None = None) -
        group of copies before the shuffle, however large it is).
     2. Distinct rows fall into hash buckets; within a bucket a running sum of counts in
        content order gives each row its start, and per-bucket totals (one small row per
-       bucket, counted from a separate scan) give each bucket its offset.
+       bucket) give each bucket its offset. The ranked distinct rows are checkpointed to
+       the session's reliable checkpoint folder, so both are read from one computation.
     3. Each distinct row expands back into its copies numbered start+1 ... start+count;
        counts above EXPANSION_CHUNK are expanded chunk by chunk on different tasks.
     """
     spark = df.sparkSession
+    keys = [F.col(f"`{c}`") for c in (key or df.columns)]
     cols = [F.col(f"`{c}`") for c in df.columns]
     b = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*cols), F.lit(b))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(b))
+
+    ensure_checkpoint_dir(spark)
+    # Grouping by every column keeps a hash aggregate (count is a fixed-width buffer).
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).withColumn("_b", bucket)
+    in_bucket = Window.partitionBy("_b").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = distinct.withColumn("_before", F.coalesce(F.sum("_n").over(in_bucket), F.lit(0))).checkpoint()
 
-    sizes = df.groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_size"))
+    sizes = ranked.groupBy("_b").agg(F.sum("_n").alias("_size"))
     before_bucket = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_b", F.coalesce(F.sum("_size").over(before_bucket), F.lit(0)).alias("_offset"))
-
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).withColumn("_b", bucket)
-    in_bucket = Window.partitionBy("_b").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
-    started = distinct.withColumn("_before", F.coalesce(F.sum("_n").over(in_bucket), F.lit(0)))
-    started = started.join(F.broadcast(offsets), "_b").withColumn("_start", F.col("_offset") + F.col("_before"))
+    started = ranked.join(F.broadcast(offsets), "_b").withColumn("_start", F.col("_offset") + F.col("_before"))
 
     few = started.where(F.col("_n") <= EXPANSION_CHUNK).select(
         *cols, F.explode(F.sequence(F.col("_start") + 1, F.col("_start") + F.col("_n"))).alias(name)

@@ -57,14 +57,15 @@ def stage_to_warehouse(
     """Stage trip files and publish them as the staging table, replacing the previous one.
 
     A missing file fails before anything is written; a conversion error fails the write,
-    and the previous staging table stays live.
+    and the previous staging table stays live. Staging is a map-only job: each input
+    split is converted and written by its own task, with no shuffle.
     """
     load_ts = load_ts or run_timestamp()
     if len(paths) == 1:
         staged = stage_trip_file(wh.spark, paths[0], load_ts, cap)
     else:
         staged = stage_files(wh.spark, paths, load_ts, cap)
-    return wh.replace("staging", staged)
+    return wh.replace("staging", staged, in_place=True)
 
 
 def key_specs(tables: dict[str, DataFrame]) -> list[KeySpec]:

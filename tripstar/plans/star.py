@@ -187,6 +187,11 @@ def fact_rows(valid: DataFrame, load_ts: dt.datetime) -> DataFrame:
     )
 
 
+# Columns that identify a fact row's content: the hash covers every source column of a
+# valid trip but tip and tolls, and the remaining fact columns derive from hashed ones.
+FACT_CONTENT_KEY = ["source_row_hash", "tip_amount", "tolls_amount"]
+
+
 def fact_trips(valid: DataFrame, load_ts: dt.datetime) -> DataFrame:
     """One row per valid trip, repeats kept, with trip_id numbering the rows 1 to N.
 
@@ -195,7 +200,7 @@ def fact_trips(valid: DataFrame, load_ts: dt.datetime) -> DataFrame:
     staging happens to be laid out.
     """
     trips = fact_rows(valid, load_ts).drop("load_datetime")
-    numbered = with_content_numbers(trips, "trip_id")
+    numbered = with_content_numbers(trips, "trip_id", key=FACT_CONTENT_KEY)
     return numbered.withColumn("load_datetime", ntz_literal(load_ts)).select(*FACT_COLUMNS)
 
 

@@ -53,6 +53,7 @@ class Warehouse:
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
         clustered: bool = False,
+        in_place: bool = False,
     ) -> str:
         """Write df to a fresh folder for table `name` and return the folder.
 
@@ -62,13 +63,15 @@ class Warehouse:
         and written one folder per value, so a filter on the column reads only its
         folders and the sort keys give tight min/max statistics for skipping. With
         `clustered`, df is already spread evenly over tasks: each task sorts its own rows
-        and writes one file per partition value it holds, without another shuffle.
+        and writes one file per partition value it holds, without another shuffle. With
+        `in_place`, each task writes its rows as they are (a map-only write of a scan).
         """
         path = self.new_path(name)
         self._schemas[path] = df.schema
-        if partition_by is None:
-            out = df.hint("rebalance")
-            out.write.parquet(path)
+        if in_place:
+            df.write.parquet(path)
+        elif partition_by is None:
+            df.hint("rebalance").write.parquet(path)
         elif clustered:
             df.sortWithinPartitions(partition_by, *sort_by).write.partitionBy(partition_by).parquet(path)
         else:
