@@ -25,6 +25,7 @@ CASES = {
     "staging_null_profile": (jobs.staging_null_profile, staging.STAGING_NULL_PROFILE_SQL, None),
     "dq_failures_by_day": (jobs.dq_failures_by_day, quality.DQ_FAILURES_BY_DAY_SQL, None),
     "dq_failures_by_source_file": (jobs.dq_failures_by_source_file, quality.DQ_FAILURES_BY_SOURCE_FILE_SQL, None),
+    "dq_failures_by_vendor": (jobs.dq_failures_by_vendor, quality.DQ_FAILURES_BY_VENDOR_SQL, None),
     "out_of_window_trips": (jobs.out_of_window_trips, analytics.OUT_OF_WINDOW_TRIPS_SQL, None),
     "dim_date": (jobs.dim_date, star.DIM_DATE_SQL, None),
     "dim_vendor": (jobs.dim_vendor, star.DIM_VENDOR_SQL, None),

@@ -64,6 +64,11 @@ def dq_failures_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dq_failures_by_day(_tables(spark, data_dir).staging())
 
 
+def dq_failures_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality rule failures of staging per vendor."""
+    return quality.dq_failures_by_vendor(_tables(spark, data_dir).staging())
+
+
 def dq_failures_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality rule failures per staged source file, over both trip files."""
     return quality.dq_failures_by_source_file(_tables(spark, data_dir).staging_files())

@@ -451,7 +451,7 @@ FROM fact GROUP BY payment_type_id
 """
 
 
-def tip_rate(mask: F.Column | None = None) -> F.Column:
+def tip_rate() -> F.Column:
     """Sum of tips over sum of fares, for trips with a positive fare; NULL when there are none."""
     paid = F.col("fare_amount") > 0
     tips = F.sum(F.when(paid, F.col("tip_amount")))

@@ -34,6 +34,12 @@ def dq_failures_by_day(staging: DataFrame, window=DEFAULT_WINDOW) -> DataFrame:
     return failures_by(staging, [to_date("tpep_pickup_datetime").alias("pickup_date")], trip_rules(window), FAILED_COLUMNS)
 
 
+def dq_failures_by_vendor(staging: DataFrame, window=DEFAULT_WINDOW) -> DataFrame:
+    """Rule failures per vendor id (NULL vendors form their own row), to see which
+    meters send defective rows."""
+    return failures_by(staging, ["vendor_id"], trip_rules(window), FAILED_COLUMNS)
+
+
 def dq_failures_by_source_file(staging: DataFrame, window=DEFAULT_WINDOW) -> DataFrame:
     """Rule failures per staged source file."""
     return failures_by(staging, ["source_file"], trip_rules(window), FAILED_COLUMNS)
@@ -64,6 +70,11 @@ def failures_sql(key: str, key_name: str, staging_relation: str = "staging") ->
     )
 
 
+DQ_FAILURES_BY_VENDOR_SQL = f"""
+WITH {_RELATIONS}
+{failures_sql("vendor_id", "vendor_id")}
+"""
+
 DQ_FAILURES_BY_DAY_SQL = f"""
 WITH {_RELATIONS}
 {failures_sql("CAST(tpep_pickup_datetime AS DATE)", "pickup_date")}

@@ -74,10 +74,3 @@ def first_rows_in_file_order(raw: DataFrame, cap: int | None) -> DataFrame:
         F.col("_offset") + F.col("_row_index") < F.lit(cap)
     )
     return kept.drop("_file_path", "_row_index", "_offset")
-
-
-def file_columns(spark: SparkSession, path: str) -> tuple[str, list[str]]:
-    """Base name and column names of a trip file, read from its footer."""
-    df = read_trip_files(spark, path)
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    return name, list(df.columns)
