@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripstar import __version__
 from tripstar.plans import analytics, insights, load, quality, star
 from tripstar.plans import staging as staging_plans
 from tripstar.plans.dataset import TripTables
@@ -425,10 +426,12 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stream_folders(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
     """Output and checkpoint folders of one streaming job over one source folder.
 
-    They are stable across runs, so running the job again resumes from its checkpoint.
+    They are stable across runs of one library version, so running the job again resumes
+    from its checkpoint; a new version starts fresh state rather than read a checkpoint
+    whose state layout may have changed.
     """
-    root = _warehouse(spark, data_dir).root
-    return f"{root}/stream/{job}/output", f"{root}/stream/{job}/checkpoint"
+    root = f"{_warehouse(spark, data_dir).root}/stream/v{__version__}/{job}"
+    return f"{root}/output", f"{root}/checkpoint"
 
 
 def streaming_stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:

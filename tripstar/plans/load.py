@@ -142,8 +142,19 @@ def refresh_warehouse(
         raise WarehouseCheckError("warehouse checks failed, nothing published: " + ", ".join(broken))
     wh.publish(versions)
     wh.register_views(star.DAILY_REPORT_VIEW_SQL)
-    counts = [(n, tables[n].count()) for n in WAREHOUSE_TABLES]
-    return wh.spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return table_counts(tables)
+
+
+def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Row count per table, all counted by one job."""
+    counts = [
+        tables[n].agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).cast("long").alias("row_count"))
+        for n in WAREHOUSE_TABLES
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
 
 
 def report_view(wh: Warehouse) -> DataFrame:

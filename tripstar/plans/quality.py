@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripstar.functions.dates import to_date
 from tripstar.operators.quality import any_fails, failures_by, quality_report, with_rule_flags

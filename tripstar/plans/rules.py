@@ -16,7 +16,7 @@ from tripstar.functions.dates import ntz_literal
 from tripstar.operators.quality import Rule
 from tripstar.schema import DEFAULT_WINDOW
 
-Window_ = tuple[dt.datetime, dt.datetime]
+LoadWindow = tuple[dt.datetime, dt.datetime]
 
 # Column names of the per-rule failure counts, in rule order.
 FAILED_COLUMNS = [
@@ -29,7 +29,7 @@ FAILED_COLUMNS = [
 ]
 
 
-def trip_rules(window: Window_ = DEFAULT_WINDOW) -> list[Rule]:
+def trip_rules(window: LoadWindow = DEFAULT_WINDOW) -> list[Rule]:
     """The rules in check order; each `fails` is true, never NULL, for a failing row."""
     p, d = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
     lo, hi = ntz_literal(window[0]), ntz_literal(window[1])
@@ -79,7 +79,7 @@ def trip_rules(window: Window_ = DEFAULT_WINDOW) -> list[Rule]:
     ]
 
 
-def valid_condition(window: Window_ = DEFAULT_WINDOW) -> Column:
+def valid_condition(window: LoadWindow = DEFAULT_WINDOW) -> Column:
     """True exactly for rows failing no rule, as one conjunction of simple predicates."""
     p, d = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
     lo, hi = ntz_literal(window[0]), ntz_literal(window[1])
@@ -101,5 +101,5 @@ def valid_condition(window: Window_ = DEFAULT_WINDOW) -> Column:
     )
 
 
-def rules_except(name: str, window: Window_ = DEFAULT_WINDOW) -> list[Rule]:
+def rules_except(name: str, window: LoadWindow = DEFAULT_WINDOW) -> list[Rule]:
     return [r for r in trip_rules(window) if r.name != name]
