@@ -148,3 +148,42 @@ def test_failed_refresh_keeps_published_tables(spark, tmp_path):
         load.refresh_warehouse(wh, broken_staging, lookup)
     assert wh.current_paths() == before
     assert wh.table("fact_trips").count() == 8
+
+
+def test_row_cap_across_files_in_one_folder(spark, tmp_path):
+    rows = boundary_rows()
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    # File names sort c < d < e; the cap takes c whole, then the head of d.
+    write_trips(spark, rows[10:14], str(folder / "d.parquet"))
+    write_trips(spark, rows[0:6], str(folder / "c.parquet"))
+    write_trips(spark, rows[14:18], str(folder / "e.parquet"))
+    got = stage_trip_file(spark, str(folder), LOAD_TS, cap=8).collect()
+    assert len(got) == 8
+    assert sorted(r["source_file"] for r in got) == ["c.parquet"] * 6 + ["d.parquet"] * 2
+    from_d = [r["tpep_pickup_datetime"] for r in got if r["source_file"] == "d.parquet"]
+    assert sorted(from_d, key=str) == sorted([rows[10][1], rows[11][1]], key=str)
+
+
+def test_refresh_without_lookup_file(spark, tmp_path):
+    path = write_trips(spark, boundary_rows(), str(tmp_path / "t.parquet"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    staged = load.stage_to_warehouse(wh, [path], LOAD_TS)
+    lookup = read_optional_zone_lookup(spark, str(tmp_path / "missing.csv"))
+    counts = {r["table_name"]: r["row_count"] for r in load.refresh_warehouse(wh, staged, lookup).collect()}
+    assert counts["dim_location"] == 6
+    assert {r["borough"] for r in wh.table("dim_location").collect()} == {"Unknown"}
+
+
+def test_full_load_stops_at_failing_step(spark, tmp_path):
+    # Made-up text export with one junk measure, which must fail staging.
+    bad = write_trips(spark, [_text_row(), _text_row(total_amount="x")], str(tmp_path / "bad.parquet"), TEXT_TRIP_SCHEMA)
+    lookup = read_zone_lookup(spark, write_lookup(spark, str(tmp_path / "lookup.parquet")))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    with pytest.raises(Exception):
+        load.full_load(wh, [bad], lookup)
+    assert wh.current_paths() == {}
+    good = write_trips(spark, boundary_rows(), str(tmp_path / "good.parquet"))
+    gate = load.full_load(wh, [good], lookup).first()
+    assert (gate["staging_rows"], gate["fact_rows"], gate["report_dates_out_of_window"]) == (18, 8, 0)
+    assert set(wh.current_paths()) == {"staging", *load.WAREHOUSE_TABLES}

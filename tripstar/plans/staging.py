@@ -25,7 +25,7 @@ from tripstar.schema import (
     STAGING_SCHEMA,
     TIME_COLUMNS,
 )
-from tripstar.sources.files import file_name, first_rows_in_file_order, raw_row_counts, read_trip_files
+from tripstar.sources.files import SOURCE_FILE_COLUMN, file_name, first_rows_in_file_order, raw_row_counts, read_trip_files
 
 CONFORMED_SCHEMA = T.StructType([STAGING_SCHEMA[c] for c in CONFORMED_COLUMNS])
 
@@ -50,7 +50,12 @@ def stage(
     name is known. `load_ts` is one run time, or a Column such as a stream's batch time.
     """
     cols = conform_columns(raw, CONFORMED_SCHEMA, SOURCE_RENAMES, convert_trip_column)
-    tag = file_name() if source_file is None else source_file
+    if source_file is not None:
+        tag = source_file
+    elif SOURCE_FILE_COLUMN in raw.columns:
+        tag = F.col(SOURCE_FILE_COLUMN)
+    else:
+        tag = file_name()
     stamp = load_ts if isinstance(load_ts, Column) else ntz_literal(load_ts)
     return raw.select(
         *cols,

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Column that carries a row's file name once file metadata is no longer reachable.
+SOURCE_FILE_COLUMN = "_source_file"
+
+
 def file_name() -> F.Column:
     """Base name of the file a scanned row came from."""
     return F.col("_metadata.file_name")
@@ -56,6 +60,8 @@ def first_rows_in_file_order(raw: DataFrame, cap: int | None) -> DataFrame:
     The choice depends only on the files, never on partitioning: each row's position is
     its row index within its file plus the row counts of the files before it. The
     per-file offsets have one row per file, so broadcasting them is bounded by the file count.
+    With several files the result carries each row's file name in SOURCE_FILE_COLUMN,
+    since the join leaves the scan's file metadata behind.
     """
     if cap is None:
         return raw
@@ -69,7 +75,9 @@ def first_rows_in_file_order(raw: DataFrame, cap: int | None) -> DataFrame:
     offsets = counts.select(
         "_file_path", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
     ).where(F.col("_offset") < F.lit(cap))
-    tagged = raw.withColumn("_file_path", file_path()).withColumn("_row_index", row_index())
+    tagged = raw.select(
+        "*", file_path().alias("_file_path"), row_index().alias("_row_index"), file_name().alias(SOURCE_FILE_COLUMN)
+    )
     kept = tagged.join(F.broadcast(offsets), "_file_path").where(
         F.col("_offset") + F.col("_row_index") < F.lit(cap)
     )
