@@ -81,3 +81,18 @@ def test_lookup_joins_are_broadcast(spark, small_dir):
     t = TripTables(spark, small_dir, load_ts=LOAD_TS)
     plan = _plan(analytics.zone_pair_flows(t.fact(), t.zones()))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_stored_fact_prunes_by_pickup_date(spark, small_dir, tmp_path):
+    from tripstar.plans import load
+    from tripstar.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    path = load.write_fact(wh, TripTables(spark, small_dir, load_ts=LOAD_TS).fact_trips())
+    fact = wh.read_path(path)
+    one_day = fact.where(F.col("pickup_date_id") == 20240105)
+    plan = _plan(one_day)
+    assert "PartitionFilters: [isnotnull(pickup_date_id" in plan and "(pickup_date_id" in plan
+    assert {r["pickup_date_id"] for r in one_day.select("pickup_date_id").distinct().collect()} == {20240105}
+    narrow = fact.where(F.col("payment_type_id") == 3).select("trip_id")
+    assert "PushedFilters: [IsNotNull(payment_type_id), EqualTo(payment_type_id,3)]" in _plan(narrow)
