@@ -18,6 +18,7 @@ def _fact_rows(df):
 
 CASES = {
     "raw_trip_count": (jobs.raw_trip_count, staging.RAW_TRIP_COUNT_SQL, None),
+    "trip_file_schema_check": (jobs.trip_file_schema_check, staging.TRIP_FILE_SCHEMA_CHECK_SQL, None),
     "zone_lookup_load": (jobs.zone_lookup_load, ZONE_LOOKUP_LOAD_SQL, None),
     "stage_trips": (jobs.stage_trips, staging.STAGING_RAW_SQL, _no_load_time),
     "stage_trips_text": (jobs.stage_trips_text, staging.STAGING_TEXT_SQL, _no_load_time),

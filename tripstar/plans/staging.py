@@ -236,3 +236,35 @@ SELECT source_file, column_name, CAST(SUM(is_null) AS BIGINT) AS null_count, COU
        CAST(SUM(is_null) AS DOUBLE) / COUNT(*) AS null_share
 FROM u GROUP BY source_file, column_name
 """
+
+
+def _values(rows) -> str:
+    return ", ".join("(" + ", ".join(f"'{v}'" for v in row) + ")" for row in rows)
+
+
+# Reference SQL (DuckDB): each file's columns against the staging columns. Where two file
+# columns feed one target, the earlier one maps and the later one is dropped.
+TRIP_FILE_SCHEMA_CHECK_SQL = f"""
+WITH cols AS (
+    SELECT 'taxi_trips_raw.parquet' AS source_file, column_name, ROW_NUMBER() OVER () AS pos
+    FROM (DESCRIBE taxi_trips_raw)
+    UNION ALL
+    SELECT 'taxi_trips_text.parquet', column_name, ROW_NUMBER() OVER () FROM (DESCRIBE taxi_trips_text)
+),
+renames(src, tgt) AS (VALUES {_values(SOURCE_RENAMES.items())}),
+targets(tgt) AS (VALUES {_values((c,) for c in CONFORMED_COLUMNS)}),
+fed AS (
+    SELECT c.source_file, c.column_name, c.pos, t.tgt,
+           ROW_NUMBER() OVER (PARTITION BY c.source_file, t.tgt ORDER BY c.pos) AS nth
+    FROM cols c
+    LEFT JOIN renames r ON c.column_name = r.src
+    LEFT JOIN targets t ON t.tgt = COALESCE(r.tgt, c.column_name)
+),
+files AS (SELECT DISTINCT source_file FROM cols)
+SELECT source_file, column_name, tgt AS target_name, 'mapped' AS status FROM fed WHERE tgt IS NOT NULL AND nth = 1
+UNION ALL
+SELECT source_file, column_name, NULL, 'dropped' FROM fed WHERE tgt IS NULL OR nth > 1
+UNION ALL
+SELECT f.source_file, NULL, t.tgt, 'missing' FROM files f CROSS JOIN targets t
+WHERE NOT EXISTS (SELECT 1 FROM fed WHERE fed.source_file = f.source_file AND fed.tgt = t.tgt)
+"""
