@@ -96,3 +96,13 @@ def test_stored_fact_prunes_by_pickup_date(spark, small_dir, tmp_path):
     assert {r["pickup_date_id"] for r in one_day.select("pickup_date_id").distinct().collect()} == {20240105}
     narrow = fact.where(F.col("payment_type_id") == 3).select("trip_id")
     assert "PushedFilters: [IsNotNull(payment_type_id), EqualTo(payment_type_id,3)]" in _plan(narrow)
+
+
+def test_fact_date_layout_adds_up(spark, small_dir):
+    from tripstar import jobs
+
+    layout = jobs.fact_date_layout(spark, small_dir).collect()
+    fact = TripTables(spark, small_dir).fact()
+    per_day = {r["pickup_date_id"]: r["count"] for r in fact.groupBy("pickup_date_id").count().collect()}
+    assert {r["pickup_date_id"]: r["rows"] for r in layout} == per_day
+    assert all(r["files"] >= 1 and r["bytes"] > 0 for r in layout)

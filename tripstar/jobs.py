@@ -182,6 +182,11 @@ def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read_path(path, "fact_trips")
 
 
+def fact_date_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact and report rows, files and bytes per pickup-date folder."""
+    return load.fact_date_layout(fact_trips(spark, data_dir))
+
+
 def fact_clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact one folder per pickup date, sorted by payment type and locations."""
     return fact_trips(spark, data_dir)

@@ -48,6 +48,22 @@ def write_fact(wh: Warehouse, fact: DataFrame) -> str:
     return wh.write("fact_trips", fact, partition_by="pickup_date_id", sort_by=FACT_SORT_KEYS, clustered=True)
 
 
+def fact_date_layout(fact: DataFrame) -> DataFrame:
+    """Rows, files and bytes per pickup-date folder of a stored fact, from file metadata.
+
+    `fact` must be a scan of the stored fact. Rows are counted per (date, file) first,
+    partially combined, then per date.
+    """
+    per_file = fact.select(
+        "pickup_date_id", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size")
+    ).groupBy("pickup_date_id", "_file").agg(F.count(F.lit(1)).alias("_rows"), F.max("_size").alias("_size"))
+    return per_file.groupBy("pickup_date_id").agg(
+        F.sum("_rows").cast("long").alias("rows"),
+        F.count(F.lit(1)).cast("long").alias("files"),
+        F.sum("_size").cast("long").alias("bytes"),
+    )
+
+
 def stage_to_warehouse(
     wh: Warehouse,
     paths: Sequence[str],
