@@ -157,7 +157,7 @@ def refresh_warehouse(
     if broken:
         raise WarehouseCheckError("warehouse checks failed, nothing published: " + ", ".join(broken))
     wh.publish(versions)
-    wh.register_views(star.DAILY_REPORT_VIEW_SQL)
+    wh.register_views(star.DAILY_REPORT_VIEW_SQL, versions)
     return table_counts(tables)
 
 
@@ -173,20 +173,21 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def report_view(wh: Warehouse) -> DataFrame:
+def report_view(wh: Warehouse, paths: dict[str, str] | None = None) -> DataFrame:
     """The published daily report view, evaluated again on every read."""
-    wh.register_views(star.DAILY_REPORT_VIEW_SQL)
+    wh.register_views(star.DAILY_REPORT_VIEW_SQL, paths)
     return wh.spark.table("daily_taxi_report")
 
 
 def gate(wh: Warehouse, window: tuple[dt.datetime, dt.datetime] = DEFAULT_WINDOW) -> DataFrame:
     """The post-load gate over the published staging, fact, report and quality results."""
-    tables = published_tables(wh, ["staging", "fact_trips", "data_quality_results"])
+    paths = wh.current_paths()
+    tables = {n: wh.read_path(paths[n], n) for n in ["staging", "fact_trips", "data_quality_results"]}
     return post_load_gate(
         wh.spark,
         tables["staging"],
         tables["fact_trips"],
-        report_view(wh),
+        report_view(wh, paths),
         tables["data_quality_results"],
         "report_date",
         window,

@@ -134,10 +134,10 @@ class Warehouse:
         self.publish({name: path})
         return self.read_path(path, name)
 
-    def register_views(self, report_view_sql: str | None = None) -> list[str]:
-        """Temporary views for every live table, and the report view over them."""
+    def register_views(self, report_view_sql: str | None = None, paths: Mapping[str, str] | None = None) -> list[str]:
+        """Temporary views for every live table (or the given folders), and the report view."""
         names = []
-        for name, path in self.current_paths().items():
+        for name, path in (paths if paths is not None else self.current_paths()).items():
             self.read_path(path, name).createOrReplaceTempView(name)
             names.append(name)
         if report_view_sql and {"fact_trips", "dim_date"} <= set(names):
