@@ -34,7 +34,7 @@ CASES = {
     "dim_location": (jobs.dim_location, star.DIM_LOCATION_SQL, None),
     "dim_location_without_lookup": (jobs.dim_location_without_lookup, star.DIM_LOCATION_WITHOUT_LOOKUP_SQL, None),
     "dim_location_insert_if_absent": (jobs.dim_location_insert_if_absent, star.DIM_LOCATION_INSERT_IF_ABSENT_SQL, None),
-    "fact_trips": (jobs.fact_trips, f"WITH {star._relations()} SELECT * FROM fact", _fact_rows),
+    "fact_trips": (jobs.fact_trips, f"WITH {star.RAW_RELATIONS_SQL} SELECT * FROM fact", _fact_rows),
     "daily_taxi_report": (jobs.daily_taxi_report, analytics.DAILY_REPORT_SQL, None),
     "streaming_daily_report": (jobs.streaming_daily_report, analytics.DAILY_REPORT_SQL, None),
     "vendor_share_by_zone": (jobs.vendor_share_by_zone, analytics.VENDOR_SHARE_BY_ZONE_SQL, None),

@@ -18,7 +18,7 @@ def new_york(spark):
 @pytest.mark.parametrize(
     "job, sql, drop",
     [
-        (jobs.fact_trips, f"WITH {star._relations()} SELECT * FROM fact", ["trip_id", "load_datetime"]),
+        (jobs.fact_trips, f"WITH {star.RAW_RELATIONS_SQL} SELECT * FROM fact", ["trip_id", "load_datetime"]),
         (jobs.hourly_demand_profile, analytics.HOURLY_DEMAND_PROFILE_SQL, []),
         (jobs.avg_speed_by_hour, analytics.AVG_SPEED_BY_HOUR_SQL, []),
         (jobs.dim_date, star.DIM_DATE_SQL, []),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tripstar.functions.dates import to_date
 from tripstar.operators.quality import any_fails, failures_by, quality_report, with_rule_flags
 from tripstar.plans.rules import FAILED_COLUMNS, trip_rules
-from tripstar.plans.staging import STAGING_RAW_SQL
+from tripstar.plans.staging import STAGED_FILES_SQL, STAGING_RAW_SQL
 from tripstar.plans.star import reference_relations
 from tripstar.schema import DEFAULT_WINDOW
 
@@ -80,13 +80,7 @@ WITH {_RELATIONS}
 """
 
 
-def _files_relations() -> str:
-    from tripstar.plans.staging import STAGED_FILES_SQL
-
-    return f"staging AS ({STAGED_FILES_SQL})"
-
-
 DQ_FAILURES_BY_SOURCE_FILE_SQL = f"""
-WITH {_files_relations()}
+WITH staging AS ({STAGED_FILES_SQL})
 {failures_sql("source_file", "source_file")}
 """

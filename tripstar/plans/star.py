@@ -28,9 +28,11 @@ from tripstar.functions.text import coalesce_default, concat_label, decode_label
 from tripstar.operators.keys import with_content_numbers
 from tripstar.operators.setops import insert_if_absent, union_distinct
 from tripstar.plans.rules import valid_condition
+from tripstar.plans.staging import STAGING_RAW_SQL
 from tripstar.schema import (
     DEFAULT_WINDOW,
     FACT_COLUMNS,
+    NA_TOKENS,
     PAYMENT_FALLBACK,
     PAYMENT_LABELS,
     ROW_HASH_COLUMNS,
@@ -312,8 +314,6 @@ def duckdb_exact_avg(column: str, in_scale: int, out_scale: int, out_precision:
 
 def reference_relations(staging_sql: str) -> str:
     """The WITH-clause relations (staging, fact, zones) every reference query starts from."""
-    from tripstar.schema import NA_TOKENS
-
     tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
 
     def clean(c: str) -> str:
@@ -337,14 +337,12 @@ zones AS (
 """
 
 
-def _relations():
-    from tripstar.plans.staging import STAGING_RAW_SQL
-
-    return reference_relations(STAGING_RAW_SQL)
+# The reference relations over the raw trip file.
+RAW_RELATIONS_SQL = reference_relations(STAGING_RAW_SQL)
 
 
 DIM_DATE_SQL = f"""
-WITH {_relations()},
+WITH {RAW_RELATIONS_SQL},
 d AS (
     SELECT DISTINCT CAST(tpep_pickup_datetime AS DATE) AS full_date FROM staging WHERE {VALID_TRIPS_CONDITION_SQL}
     UNION SELECT DISTINCT CAST(tpep_dropoff_datetime AS DATE) FROM staging WHERE {VALID_TRIPS_CONDITION_SQL}
@@ -358,7 +356,7 @@ FROM d
 """
 
 DIM_VENDOR_SQL = f"""
-WITH {_relations()}
+WITH {RAW_RELATIONS_SQL}
 SELECT DISTINCT vendor_id,
        CASE vendor_id WHEN 1 THEN 'Creative Mobile Technologies' WHEN 2 THEN 'VeriFone Inc.'
             ELSE 'Unknown vendor ' || CAST(vendor_id AS VARCHAR) END AS vendor_name
@@ -366,7 +364,7 @@ FROM staging WHERE vendor_id IS NOT NULL
 """
 
 DIM_PAYMENT_TYPE_SQL = f"""
-WITH {_relations()}
+WITH {RAW_RELATIONS_SQL}
 SELECT DISTINCT payment_type_id,
        CASE payment_type_id WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No charge'
             WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided trip' ELSE 'Other' END AS payment_type_name
@@ -381,19 +379,19 @@ ids AS (
 """
 
 DIM_LOCATION_SQL = f"""
-WITH {_relations()}, {_LOCATION_IDS_SQL}
+WITH {RAW_RELATIONS_SQL}, {_LOCATION_IDS_SQL}
 SELECT i.location_id, COALESCE(z.borough, 'Unknown') AS borough, COALESCE(z.zone, 'Unknown') AS zone,
        COALESCE(z.service_zone, 'Unknown') AS service_zone
 FROM ids i LEFT JOIN zones z ON i.location_id = z.location_id
 """
 
 DIM_LOCATION_WITHOUT_LOOKUP_SQL = f"""
-WITH {_relations()}, {_LOCATION_IDS_SQL}
+WITH {RAW_RELATIONS_SQL}, {_LOCATION_IDS_SQL}
 SELECT location_id, 'Unknown' AS borough, 'Unknown' AS zone, 'Unknown' AS service_zone FROM ids
 """
 
 DIM_LOCATION_INSERT_IF_ABSENT_SQL = f"""
-WITH {_relations()}, {_LOCATION_IDS_SQL},
+WITH {RAW_RELATIONS_SQL}, {_LOCATION_IDS_SQL},
 prior AS (SELECT CAST(location_id AS INTEGER) AS location_id, borough, zone, service_zone FROM zone_dim_prior)
 SELECT * FROM prior
 UNION ALL
