@@ -106,3 +106,19 @@ def test_fact_date_layout_adds_up(spark, small_dir):
     per_day = {r["pickup_date_id"]: r["count"] for r in fact.groupBy("pickup_date_id").count().collect()}
     assert {r["pickup_date_id"]: r["rows"] for r in layout} == per_day
     assert all(r["files"] >= 1 and r["bytes"] > 0 for r in layout)
+
+
+def test_report_view_aggregates_before_a_broadcast_join(spark, small_dir, tmp_path):
+    from tripstar.plans import load
+    from tripstar.plans.warehouse import Warehouse
+    from tripstar.sources.lookup import read_zone_lookup
+
+    t = TripTables(spark, small_dir, load_ts=LOAD_TS)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    staged = load.stage_to_warehouse(wh, [t.raw_path], LOAD_TS)
+    load.refresh_warehouse(wh, staged, read_zone_lookup(spark, t.lookup_path))
+    plan = _plan(load.report_view(wh))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    # The fact is aggregated by its date key, and that aggregate meets dim_date.
+    assert re.search(r"Keys \[1\]: \[pickup_date_id#\d+\]\nFunctions \[5\]: \[partial_count", plan)
+    assert re.search(r"Left keys \[1\]: \[pickup_date_id#\d+\]", plan)
