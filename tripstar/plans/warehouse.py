@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 from tripstar.session import run_id, shared_dir
 
 LOG = "_published"
+# Upper bound on rows per written file of a partitioned table (a few hundred MB of trips).
+MAX_RECORDS_PER_FILE = 5_000_000
 LOG_SCHEMA = "run_id string, table_name string, path string, schema_json string, published_at timestamp_ntz"
 
 
@@ -72,11 +74,10 @@ class Warehouse:
             df.write.parquet(path)
         elif partition_by is None:
             df.hint("rebalance").write.parquet(path)
-        elif clustered:
-            df.sortWithinPartitions(partition_by, *sort_by).write.partitionBy(partition_by).parquet(path)
         else:
-            out = df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
-            out.write.partitionBy(partition_by).parquet(path)
+            out = df if clustered else df.hint("rebalance", partition_by)
+            out = out.sortWithinPartitions(partition_by, *sort_by)
+            out.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(partition_by).parquet(path)
         return path
 
     # ------------------------------------------------------------------ publishing
