@@ -256,7 +256,9 @@ def zone_revenue_rank_in_borough(fact: DataFrame, zones: DataFrame) -> DataFrame
         "zone",
         "total_revenue",
         F.rank().over(by_borough.orderBy(F.desc("total_revenue"))).cast("int").alias("rank_in_borough"),
-        (F.col("total_revenue") / F.sum("total_revenue").over(by_borough)).cast("double").alias("borough_share"),
+        (F.col("total_revenue").cast("double") / F.sum("total_revenue").over(by_borough).cast("double")).alias(
+            "borough_share"
+        ),
     )
 
 
@@ -451,6 +453,11 @@ FROM fact GROUP BY payment_type_id
 """
 
 
+def double_mean(column: str) -> F.Column:
+    """Mean as a double: the exact decimal sum, as a double, over the count of values."""
+    return F.sum(column).cast("double") / F.count(column)
+
+
 def tip_rate() -> F.Column:
     """Sum of tips over sum of fares, for trips with a positive fare; NULL when there are none."""
     paid = F.col("fare_amount") > 0
@@ -517,16 +524,17 @@ def hourly_demand_profile(fact: DataFrame) -> DataFrame:
         day_of_week(_pickup_date()).alias("day_of_week"), F.hour("pickup_datetime").alias("pickup_hour")
     ).agg(
         _n().alias("trips_count"),
-        F.avg(F.col("trip_duration_minutes").cast("double")).alias("avg_duration_minutes"),
-        F.avg(F.col("trip_distance").cast("double")).alias("avg_trip_distance"),
+        double_mean("trip_duration_minutes").alias("avg_duration_minutes"),
+        double_mean("trip_distance").alias("avg_trip_distance"),
     )
 
 
 HOURLY_DEMAND_PROFILE_SQL = f"""
 WITH {_RELATIONS}
 SELECT CAST(dayofweek(pickup_datetime) AS INTEGER) AS day_of_week, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
-       COUNT(*) AS trips_count, AVG(CAST(trip_duration_minutes AS DOUBLE)) AS avg_duration_minutes,
-       AVG(CAST(trip_distance AS DOUBLE)) AS avg_trip_distance
+       COUNT(*) AS trips_count,
+       CAST(SUM(trip_duration_minutes) AS DOUBLE) / COUNT(trip_duration_minutes) AS avg_duration_minutes,
+       CAST(SUM(trip_distance) AS DOUBLE) / COUNT(trip_distance) AS avg_trip_distance
 FROM fact GROUP BY 1, 2
 """
 
@@ -535,8 +543,8 @@ def weekend_weekday_summary(fact: DataFrame) -> DataFrame:
     """Weekend against weekday trips: counts, mean amount and distance, tip rate."""
     return fact.groupBy(is_weekend(_pickup_date()).alias("is_weekend")).agg(
         _n().alias("trips_count"),
-        F.avg(F.col("total_amount").cast("double")).alias("avg_trip_amount"),
-        F.avg(F.col("trip_distance").cast("double")).alias("avg_trip_distance"),
+        double_mean("total_amount").alias("avg_trip_amount"),
+        double_mean("trip_distance").alias("avg_trip_distance"),
         tip_rate().alias("tip_rate"),
     )
 
@@ -544,7 +552,8 @@ def weekend_weekday_summary(fact: DataFrame) -> DataFrame:
 WEEKEND_WEEKDAY_SUMMARY_SQL = f"""
 WITH {_RELATIONS}
 SELECT dayofweek(pickup_datetime) IN (0, 6) AS is_weekend, COUNT(*) AS trips_count,
-       AVG(CAST(total_amount AS DOUBLE)) AS avg_trip_amount, AVG(CAST(trip_distance AS DOUBLE)) AS avg_trip_distance,
+       CAST(SUM(total_amount) AS DOUBLE) / COUNT(total_amount) AS avg_trip_amount,
+       CAST(SUM(trip_distance) AS DOUBLE) / COUNT(trip_distance) AS avg_trip_distance,
        CAST(SUM(tip_amount) FILTER (WHERE fare_amount > 0) AS DOUBLE)
          / CAST(SUM(fare_amount) FILTER (WHERE fare_amount > 0) AS DOUBLE) AS tip_rate
 FROM fact GROUP BY 1
@@ -610,18 +619,18 @@ GROUP BY l.duration_bucket
 
 def avg_speed_by_hour(fact: DataFrame) -> DataFrame:
     """Per pickup hour: trips and mean speed, total miles over total exact hours."""
-    hours = elapsed_micros("pickup_datetime", "dropoff_datetime").cast("double") / 3.6e9
+    micros = elapsed_micros("pickup_datetime", "dropoff_datetime")
     return fact.groupBy(F.hour("pickup_datetime").alias("pickup_hour")).agg(
         _n().alias("trips_count"),
-        (F.sum(F.col("trip_distance").cast("double")) / F.sum(hours)).alias("avg_mph"),
+        (F.sum("trip_distance").cast("double") / (F.sum(micros).cast("double") / 3.6e9)).alias("avg_mph"),
     )
 
 
 AVG_SPEED_BY_HOUR_SQL = f"""
 WITH {_RELATIONS}
 SELECT CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour, COUNT(*) AS trips_count,
-       SUM(CAST(trip_distance AS DOUBLE))
-         / SUM(CAST(epoch_us(dropoff_datetime) - epoch_us(pickup_datetime) AS DOUBLE) / 3.6e9) AS avg_mph
+       CAST(SUM(trip_distance) AS DOUBLE)
+         / (CAST(SUM(epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) AS DOUBLE) / 3.6e9) AS avg_mph
 FROM fact GROUP BY 1
 """
 
