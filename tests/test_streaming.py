@@ -83,3 +83,19 @@ def test_streamed_dedup_keeps_one_row_per_hash(spark, arrivals, tmp_path):
     _, fact = _batch_fact(spark, arrivals)
     assert got.count() == fact.select("source_row_hash").distinct().count()
     assert got.select("source_row_hash").distinct().count() == got.count()
+
+
+def test_streamed_staging_of_both_file_kinds(spark, small_dir, tmp_path):
+    from tripstar.plans.staging import stage_files
+
+    feeds = [
+        stream.raw_feed(os.path.join(small_dir, "taxi_trips_raw*.parquet"), small_dir),
+        stream.text_feed(os.path.join(small_dir, "taxi_trips_text*.parquet"), small_dir),
+    ]
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    got = stream.stream_staging(spark, feeds, out, ckpt).drop("load_datetime")
+    again = stream.stream_staging(spark, feeds, out, ckpt).drop("load_datetime")
+    paths = [os.path.join(small_dir, f) for f in ("taxi_trips_raw.parquet", "taxi_trips_text.parquet")]
+    want = stage_files(spark, paths, LOAD_TS).drop("load_datetime")
+    assert normalized(got.collect(), 9) == normalized(want.collect(), 9)
+    assert again.count() == got.count()
