@@ -103,3 +103,15 @@ def test_kmeans_clusters_cover_all_trips(spark, small_dir):
     assert sum(r["trips_count"] for r in rows) == fact.count()
     distances = [r["avg_trip_distance"] for r in sorted(rows, key=lambda r: r["cluster_id"])]
     assert distances == sorted(distances)
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(1, 700)] + [(2000, 2001)], "src int, dst int")
+    got = {(r["component"], r["n"]) for r in connected_components(chain).groupBy("component").agg(F.count("*").alias("n")).collect()}
+    assert got == {(1, 700), (2000, 2)}
+
+
+def test_graphs_without_edges(spark):
+    none = spark.createDataFrame([], "src int, dst int, weight double")
+    assert connected_components(none).collect() == []
+    assert pagerank(none).collect() == []

@@ -1,142 +1,92 @@
 """Graph algorithms over edge DataFrames: weighted PageRank and connected components.
 
-Both iterate with joins and aggregations on Spark, never collecting the graph. Every
-few iterations the state is checkpointed to the session's reliable checkpoint folder,
-which cuts the lineage so plans stay small and a lost executor recomputes from the
-last checkpoint, not from the first iteration.
+Both iterate with joins and aggregations on Spark until nothing changes, never collecting
+the graph. The state is checkpointed to the session's reliable checkpoint folder, which cuts
+the lineage: plans stay small, and a lost executor recomputes from the last checkpoint.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.operators.setops import union_distinct
 from tripstar.session import ensure_checkpoint_dir
 
 
-def _one_row_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (a broadcast of one row)."""
-    return df.withColumn("_k", F.lit(0)).join(F.broadcast(one_row.withColumn("_k", F.lit(0))), "_k").drop("_k")
-
-
-# Node sets up to this many rows are broadcast into the edge joins of each iteration;
-# larger ones are joined with a shuffle.
-BROADCAST_NODES = 2_000_000
-
-
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-11,
-    max_iter: int = 500,
-    block: int = 10,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, block: int = 10) -> DataFrame:
     """PageRank of a weighted directed graph given as (src, dst, weight) rows.
 
     rank(v) = (1-d)/N + d * (sum over u of rank(u) * w(u,v) / W(u) + dangling mass / N),
     where W(u) is u's outgoing weight and the rank of nodes without outgoing edges is
     spread evenly. Returns (node, rank), ranks summing to 1.
 
-    Each step reads the previous ranks once: the transitions carry, besides the real
-    edges, one edge per dangling node to a NULL destination (collecting the dangling
-    mass) and a zero-weight self edge per node (so every node receives a row). One join
-    and one aggregation give every node's inflow and the dangling mass. Up to
-    BROADCAST_NODES nodes the ranks are broadcast into the join and the mass is spread
-    by a window over the per-node result, `block` steps per checkpoint; beyond that the
-    ranks are shuffle-joined, the mass is a separate one-row aggregate, and every step
-    is checkpointed. Iteration stops when the L1 change between checkpoints is below tol.
+    Teleports and the dangling mass give every node the same amount, so the ranks are
+    proportional to the solution x of x(v) = 1 + d * sum over u of x(u) * w(u,v) / W(u).
+    Each step towards x is one join and one aggregation; `block` steps run per checkpoint,
+    until the relative change of a block is below tol.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    nodes = union_distinct(edges, ["src", "dst"], "node").checkpoint()
-    n = nodes.count()
-    if n == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
-    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
-    real = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p"))
-    dangling = nodes.join(out_weight, nodes["node"] == out_weight["src"], "left_anti").select(
-        F.col("node").alias("src"), F.lit(None).cast(edges.schema["dst"].dataType).alias("dst"), F.lit(1.0).alias("p")
-    )
+    ensure_checkpoint_dir(edges.sparkSession)
+    links = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")).checkpoint()
+    nodes = union_distinct(links, ["src", "dst"], "node").checkpoint()
+    out_weight = links.groupBy("src").agg(F.sum("weight").alias("_w"))
+    real = links.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p"))
+    # a self link of no weight gives every node a row in every step
     selves = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"))
-    transitions = real.unionByName(dangling).unionByName(selves).checkpoint()
-    teleport = (1.0 - damping) / n
-    small = n <= BROADCAST_NODES
-
-    def inflow(rank: DataFrame) -> DataFrame:
-        r = F.broadcast(rank) if small else rank
-        return (
-            transitions.join(r, transitions["src"] == r["node"])
-            .groupBy("dst")
-            .agg(F.sum(F.col("p") * F.col("rank")).alias("_in"))
-        )
-
-    def new_rank(flow: DataFrame, mass: F.Column) -> F.Column:
-        return F.lit(teleport) + F.lit(damping) * (F.col("_in") + F.coalesce(mass, F.lit(0.0)) / n)
-
-    def step_small(rank: DataFrame) -> DataFrame:
-        flow = inflow(rank)
-        mass = F.max(F.when(F.col("dst").isNull(), F.col("_in"))).over(Window.partitionBy())
-        spread = flow.select("dst", "_in", mass.alias("_mass"))
-        return spread.where(F.col("dst").isNotNull()).select(
-            F.col("dst").alias("node"), new_rank(spread, F.col("_mass")).alias("rank")
+    transitions = real.unionByName(selves).checkpoint()
+
+    def step(x: DataFrame) -> DataFrame:
+        flow = transitions.join(x, transitions["src"] == x["node"])
+        return flow.groupBy(F.col("dst").alias("node")).agg((F.sum(F.col("p") * F.col("x")) * damping + 1.0).alias("x"))
+
+    x = nodes.withColumn("x", F.lit(1.0))
+    while True:
+        after = x
+        for _ in range(block):
+            after = step(after)
+        after = after.checkpoint()
+        moved = after.join(x.withColumnRenamed("x", "_old"), "node").agg(
+            F.sum("x").alias("total"), F.sum(F.abs(F.col("x") - F.col("_old"))).alias("change")
         )
+        total, change = moved.first()
+        x = after
+        if total is None or change <= tol * total:
+            return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
-    def step_large(rank: DataFrame) -> DataFrame:
-        flow = inflow(rank).checkpoint()
-        mass = flow.where(F.col("dst").isNull()).agg(F.sum("_in").alias("_mass"))
-        spread = _one_row_join(flow.where(F.col("dst").isNotNull()), mass)
-        return spread.select(F.col("dst").alias("node"), new_rank(spread, F.col("_mass")).alias("rank"))
-
-    rank = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    steps = block if small else 1
-    done = 0
-    while done < max_iter:
-        nxt = rank
-        for _ in range(steps):
-            nxt = step_small(nxt) if small else step_large(nxt)
-        nxt = nxt.checkpoint()
-        done += steps
-        change = (
-            nxt.join(rank.withColumnRenamed("rank", "_old"), "node")
-            .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("d"))
-            .first()["d"]
-        )
-        rank = nxt
-        if change is not None and change < tol:
-            break
-    return rank
 
-
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as (src, dst) rows.
 
-    Each node starts labelled with its own id and repeatedly takes the smallest label
-    among itself and its neighbours until no label changes. Returns (node, component),
-    the component being the smallest node id in it.
+    Returns (node, component), the component being the smallest node id in it.
+
+    Links are rewired in turns: every node hands its larger neighbours, then its smaller
+    ones, to the smallest node it knows. The links never grow in number, and each component
+    ends as a star around its smallest node after about log(n) rounds, long chains included.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    pairs = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    labels = union_distinct(edges, ["src", "dst"], "node").withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_iter):
-        offered = (
-            both.join(labels, both["src"] == labels["node"])
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("component").alias("_offer"))
+    ensure_checkpoint_dir(edges.sparkSession)
+    nodes = union_distinct(edges, ["src", "dst"], "node")
+    high, low = F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("near")
+    links = edges.where(F.col("src") != F.col("dst")).select(high, low).distinct().checkpoint()
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("near").alias("node"), F.col("node").alias("near")))
+        least = both.groupBy("node").agg(F.min("near").alias("_m"))
+        larger = (
+            both.where(F.col("near") > F.col("node"))
+            .join(least, "node")
+            .select(F.col("near").alias("node"), F.least("node", "_m").alias("near"))
+            .distinct()
         )
-        updated = (
-            labels.join(offered, "node", "left")
-            .select("node", F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("component"))
+        least = larger.groupBy("node").agg(F.min("near").alias("_m"))
+        smaller = larger.join(least, "node").where(F.col("near") != F.col("_m"))
+        links = (
+            smaller.select(F.col("near").alias("node"), F.col("_m").alias("near"))
+            .unionByName(least.select("node", F.col("_m").alias("near")))
+            .distinct()
             .checkpoint()
         )
-        changed = (
-            updated.join(labels.withColumnRenamed("component", "_old"), "node")
-            .where(F.col("component") != F.col("_old"))
-            .count()
-        )
-        labels = updated
-        if changed == 0:
+        digest = F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))
+        before, state = state, links.agg(F.count(F.lit(1)), digest).first()
+        if state == before:
             break
-    return labels
+    return nodes.join(links, "node", "left").select("node", F.coalesce("near", "node").alias("component"))
