@@ -23,7 +23,6 @@ def find_spans(text: Column, pattern: str, kind: str, possible: Column | None =
 
     `possible` is a cheap condition without which nothing can match.
     """
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern)  # one more than there are matches
     start = F.struct(F.lit(0).alias("at"), no_spans().alias("found"))
 
@@ -34,10 +33,15 @@ def find_spans(text: Column, pattern: str, kind: str, possible: Column | None =
         span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), part["match"].alias("value"), before.alias("before"))
         return F.struct(end.alias("at"), F.array_append(state["found"], span).alias("found"))
 
-    parts = F.slice(F.arrays_zip(gaps.alias("gap"), matches.alias("match")), F.lit(1), F.size(matches))
-    found = F.aggregate(parts, start, add, lambda state: state["found"])
-    there = F.size(matches) > 0
-    return F.when(there if possible is None else possible & there, found).otherwise(no_spans())
+    def located(matches: Column) -> Column:
+        parts = F.slice(F.arrays_zip(gaps.alias("gap"), matches.alias("match")), F.lit(1), F.size(matches))
+        found = F.aggregate(parts, start, add, lambda state: state["found"])
+        return F.when(F.size(matches) > 0, found).otherwise(no_spans())
+
+    # transform() over an array of one evaluates the matches once
+    matches = F.array(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+    found = F.get(F.transform(matches, located), F.lit(0))
+    return found if possible is None else F.when(possible, found).otherwise(no_spans())
 
 
 def apart_from(spans: Column, others: Column) -> Column:
