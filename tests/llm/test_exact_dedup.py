@@ -4,7 +4,7 @@ import hashlib
 import re
 from collections import defaultdict
 
-from tripstar.llm.exact_dedup import document_copies, duplicate_groups
+from tripstar.llm.exact_dedup import document_copies, drop_duplicates, duplicate_groups
 
 SCHEMA = "doc_id long, text string, kept string, _n string"
 
@@ -43,3 +43,10 @@ def test_documents(spark, odd_dir):
 
 def test_empty_table(spark):
     assert duplicate_groups(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_dropping_copies_keeps_the_other_columns(spark):
+    docs = spark.createDataFrame([(2, "a  b", "x", "n"), (1, "a b", "y", "n"), (None, None, None, None), (3, "c", "z", "n")], SCHEMA)
+    kept = drop_duplicates(docs)
+    assert kept.schema == docs.schema
+    assert {tuple(r) for r in kept.collect()} == {(1, "a b", "y", "n"), (None, None, None, None), (3, "c", "z", "n")}

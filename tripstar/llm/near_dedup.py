@@ -210,11 +210,19 @@ def near_duplicate_classes(
         grouped = texts.withColumn("class", F.col("node"))
     else:
         grouped = texts.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    scratch.drop(sets)
     grouped = scratch.write(signed.select("row", "doc_id").join(grouped, "row").select("row", "doc_id", "class"))
     sizes = grouped.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return grouped.join(sizes, "class").select("doc_id", "class_id", "class_size", (F.col("row") == F.col("class")).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """docs with one document of each class. Ids identify documents here; rows without one stay."""
+    classes = near_duplicate_classes(docs, id_col=id_col, text_col=text_col)
+    others = Scratch(docs.sparkSession).write(classes.where("NOT kept").select(F.col("doc_id").alias(id_col)))
+    return docs.join(others, id_col, "left_anti").select(*docs.columns)
+
+
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document, on five-word shingles at a similarity of 0.8."""
     return near_duplicate_classes(read_documents(spark, data_dir))

@@ -97,10 +97,13 @@ def find_secrets(docs: DataFrame, ratios: list[float], *, text_col: str = "text"
 
 
 def redact_secrets(docs: DataFrame, ratios: list[float], *, text_col: str = "text") -> DataFrame:
-    """docs with each secret in the text replaced by its kind in brackets; null texts stay null."""
+    """docs with each secret in the text replaced by its kind in brackets; null texts stay null.
+
+    Columns named base or secrets are left out.
+    """
     found = find_secrets(docs, ratios, text_col=text_col)
     text = F.when(F.size("secrets") > 0, replaced(F.col(text_col), F.col("secrets"))).otherwise(F.col(text_col))
-    return found.withColumn(text_col, text).select(*[F.col(c) for c in docs.columns if c in found.columns and c not in ("base", "secrets")])
+    return found.withColumn(text_col, text).select(*without(docs, ["base", "secrets"]).columns)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
