@@ -15,6 +15,8 @@ from tripstar.schema import FLAG_MAX_LENGTH, MEASURE_TYPE
 
 # Text that Spark reads as a non-finite double; such values count as missing.
 _NON_FINITE = "^[+-]?(?i)(nan|inf|infinity)$"
+# The accepted text shape of a number; Java would also read a type suffix, as in 1d.
+_NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # The accepted text shape of a time: date, space or T, time, optional fraction.
 _TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 
@@ -28,7 +30,7 @@ def coerce_integer(c: Column, source_type: T.DataType, name: str) -> Column:
     if isinstance(source_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
         return c.cast("int")
     if isinstance(source_type, T.StringType):
-        number = _finite_double(c.try_cast("double"))
+        number = F.when(c.rlike(_NUMBER_PATTERN), _finite_double(c.try_cast("double")))
     elif isinstance(source_type, (T.DoubleType, T.FloatType)):
         number = _finite_double(c.cast("double"))
     elif isinstance(source_type, T.DecimalType):

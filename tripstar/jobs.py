@@ -70,6 +70,12 @@ def dq_failures_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dq_failures_by_vendor(_tables(spark, data_dir).staging())
 
 
+def late_trips_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips per source file that arrive after later dates were already published."""
+    t = _tables(spark, data_dir)
+    return quality.late_trips_by_file(t.staging_files(), t.prior_report, t.window)
+
+
 def dq_failures_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality rule failures per staged source file, over both trip files."""
     return quality.dq_failures_by_source_file(_tables(spark, data_dir).staging_files())
@@ -133,7 +139,7 @@ def data_quality_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine staged rows that fail any rule, with one flag per rule."""
     t = _tables(spark, data_dir)
-    return _warehouse(spark, data_dir).replace("rejected_trips", quality.rejected_trips(t.staging(), t.window))
+    return _warehouse(spark, data_dir).replace("rejected_trips", quality.rejected_trips(t.staging(), t.window), in_place=True)
 
 
 # ----------------------------------------------------------------- dimensions and fact

@@ -40,6 +40,8 @@ def with_row_numbers(df: DataFrame, name: str) -> DataFrame:
     )
 
 
+# Rows per hash bucket: what one task sorts to number them.
+BUCKET_ROWS = 100_000
 # Copies of one row beyond this many are expanded in chunks spread over several tasks.
 EXPANSION_CHUNK = 1_000_000
 
@@ -65,13 +67,12 @@ def with_content_numbers(
     3. Each distinct row expands back into its copies numbered start+1 ... start+count;
        counts above EXPANSION_CHUNK are expanded chunk by chunk on different tasks.
     """
-    spark = df.sparkSession
     keys = [F.col(f"`{c}`") for c in (key or df.columns)]
     cols = [F.col(f"`{c}`") for c in df.columns]
-    b = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    b = buckets or df.count() // BUCKET_ROWS + 1
     bucket = F.pmod(F.xxhash64(*keys), F.lit(b))
 
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(df.sparkSession)
     # Grouping by every column keeps a hash aggregate (count is a fixed-width buffer).
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).withColumn("_b", bucket)
     in_bucket = Window.partitionBy("_b").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)

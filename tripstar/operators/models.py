@@ -41,7 +41,7 @@ def least_squares(df: DataFrame, target: str, inputs: Sequence[str]) -> tuple[li
     xs = names[1:]
     sxx = np.array([[cov(a, b) for b in xs] for a in xs])
     sxy = np.array([cov(a, "y") for a in xs])
-    beta = np.linalg.solve(sxx, sxy)
+    beta = np.linalg.lstsq(sxx, sxy, rcond=None)[0]  # the shortest solution if inputs are collinear
     intercept = float(s["m_y"]) - float(sum(beta[i] * float(s[f"m_{x}"]) for i, x in enumerate(xs)))
     syy = cov("y", "y")
     r2 = float(beta @ sxy / syy) if syy > 0 else float("nan")

@@ -644,10 +644,10 @@ def fare_per_mile_outliers(fact: DataFrame, threshold: float = 3.0) -> DataFrame
     considered = fact.where(F.col("fare_amount").isNotNull()).withColumn(
         "fare_per_mile", (F.col("fare_amount").cast("double") / F.col("trip_distance").cast("double"))
     )
-    stats = considered.agg(F.avg("fare_per_mile").alias("m"), F.stddev_pop("fare_per_mile").alias("s")).first()
-    mean, sd = stats["m"], stats["s"]
+    value = F.col("fare_per_mile")
+    low, high, mean, sd = considered.agg(F.min(value), F.max(value), F.avg(value), F.stddev_pop(value)).first()
     cols = ["source_row_hash", "pickup_datetime", "pickup_location_id", "trip_distance", "fare_amount", "fare_per_mile"]
-    if mean is None or sd is None or sd == 0:
+    if low == high:  # rounding can leave a tiny deviation between equal values
         return considered.select(*cols, F.lit(None).cast("double").alias("z_score")).limit(0)
     z = (F.col("fare_per_mile") - F.lit(mean)) / F.lit(sd)
     return considered.select(*cols, z.alias("z_score")).where(F.abs(F.col("z_score")) > threshold)

@@ -22,6 +22,7 @@ RAW_TRIPS = "taxi_trips_raw.parquet"
 TEXT_TRIPS = "taxi_trips_text.parquet"
 ZONE_LOOKUP = "zone_lookup.parquet"
 PRIOR_ZONE_DIM = "zone_dim_prior.parquet"
+PRIOR_REPORT = "report_prior.parquet"
 
 
 class TripTables:
@@ -104,3 +105,7 @@ class TripTables:
     @cached_property
     def prior_zone_dim(self) -> DataFrame:
         return self.spark.read.parquet(self.prior_zone_dim_path)
+
+    @cached_property
+    def prior_report(self) -> DataFrame:
+        return self.spark.read.parquet(self.path(PRIOR_REPORT))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripstar.functions.dates import to_date
+from tripstar.functions.dates import date_key, to_date
 from tripstar.operators.quality import any_fails, failures_by, quality_report, with_rule_flags
-from tripstar.plans.rules import FAILED_COLUMNS, trip_rules
+from tripstar.plans.rules import FAILED_COLUMNS, trip_rules, valid_condition
 from tripstar.plans.staging import STAGED_FILES_SQL, STAGING_RAW_SQL
 from tripstar.plans.star import reference_relations
 from tripstar.schema import DEFAULT_WINDOW
@@ -84,3 +85,18 @@ DQ_FAILURES_BY_SOURCE_FILE_SQL = f"""
 WITH staging AS ({STAGED_FILES_SQL})
 {failures_sql("source_file", "source_file")}
 """
+
+
+def late_trips_by_file(staging: DataFrame, report: DataFrame, window=DEFAULT_WINDOW) -> DataFrame:
+    """Valid trips per source file, and those picked up before the newest date in the report.
+
+    A file without valid trips has a row of zeros. With an empty report no trip is late.
+    """
+    newest = report.agg(F.max("date_id")).first()[0]
+    valid = F.coalesce(valid_condition(window), F.lit(False))
+    late = valid & F.coalesce(date_key(to_date("tpep_pickup_datetime")) < F.lit(newest), F.lit(False))
+    return staging.groupBy("source_file").agg(
+        F.count_if(valid).alias("valid_trips"),
+        F.count_if(late).alias("late_trips"),
+        F.coalesce(F.sum(F.when(late, F.col("total_amount"))), F.lit(0)).cast("decimal(28,4)").alias("late_revenue"),
+    )

@@ -49,11 +49,16 @@ def text_feed(path: str, base_path: str | None = None) -> TripFeed:
     return TripFeed(path, TEXT_TRIP_SCHEMA, base_path)
 
 
-def staged_stream(spark: SparkSession, feeds: Sequence[TripFeed], files_per_batch: int = 1) -> DataFrame:
-    """All feeds as one staged stream; load_datetime is the time of the micro-batch."""
+def staged_stream(spark: SparkSession, feeds: Sequence[TripFeed], files_per_batch: int | None = None) -> DataFrame:
+    """All feeds as one staged stream; load_datetime is the time of the micro-batch.
+
+    A batch takes all waiting files, or at most `files_per_batch` of each feed.
+    """
     staged = None
     for feed in feeds:
-        reader = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.schema(feed.schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if feed.base_path:
             reader = reader.option("basePath", feed.base_path)
         raw = reader.parquet(feed.path)
