@@ -16,12 +16,12 @@ from tripstar.llm.near_dedup import drop_near_duplicates
 from tripstar.llm.packing import pack_documents
 from tripstar.llm.secrets import labelled_strings, redact_secrets, train_pair_ratios
 
-#: Share of a document's words that its language must have.
-LEAST_SHARE = 0.5
+#: Share of a document's words that its language must have; a text in two languages passes.
+LEAST_SHARE = 1 / 3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose words mostly belong to one known language, labelled with it."""
+    """Documents in one or two known languages, labelled with the main one."""
     labelled = label_languages(docs, fit_language_model(docs))
     known = labelled.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SHARE))
     return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
