@@ -1,14 +1,16 @@
 """Surrogate keys, one-pass quality scoring and physical plan properties."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 from conftest import LOAD_TS
 from pyspark.sql import functions as F
 
-from tripstar.operators import keys
-from tripstar.operators.keys import with_content_numbers, with_row_numbers
-from tripstar.plans import analytics, quality, star
+from tripstar.operators.keys import in_total_order, with_content_numbers, with_row_numbers
+from tripstar.plans import analytics, load, quality, star
 from tripstar.plans.dataset import TripTables
+from tripstar.plans.warehouse import Warehouse
 
 
 def _plan(df) -> str:
@@ -42,13 +44,38 @@ def test_content_numbers_ignore_layout(spark):
     assert sorted(r[0] for r in rows_1) == list(range(1, 3001))
 
 
-def test_content_numbers_split_large_copy_groups(spark, monkeypatch):
-    monkeypatch.setattr(keys, "EXPANSION_CHUNK", 7)
-    # Made-up input: one row copied 50 times next to a few singletons.
-    df = spark.createDataFrame([(1, "hot")] * 50 + [(i, "cold") for i in range(2, 6)], "a int, b string")
-    got = keys.with_content_numbers(df, "n").collect()
-    assert sorted(r["n"] for r in got) == list(range(1, 55))
-    assert sum(1 for r in got if r["b"] == "hot") == 50
+def test_ordered_ranges_split_large_copy_groups(spark):
+    # Made-up input: one row copied 5000 times next to a few singletons.
+    df = spark.range(5004).selectExpr("IF(id < 5000, 1, id) AS a", "IF(id < 5000, 'hot', 'cold') AS b")
+    ordered = in_total_order(df, [F.col("a"), F.col("b")], rows=250)
+    sizes = [r["count"] for r in ordered.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5004 and max(sizes) < 1000
+    got = with_row_numbers(ordered, "n").collect()
+    assert sorted(r["n"] for r in got) == list(range(1, 5005))
+    assert {r["n"] for r in got if r["b"] == "hot"} == set(range(1, 5001))
+
+
+def test_stored_fact_files_cover_few_zones_and_payment_types(spark, tmp_path):
+    # Made-up trips of one day, spread evenly over four payment types and all zones.
+    trips = spark.range(16_000).selectExpr(
+        "20240105 AS pickup_date_id",
+        "CAST(pmod(hash(id, 1), 4) + 1 AS INT) AS payment_type_id",
+        "CAST(pmod(hash(id, 2), 256) AS INT) AS pickup_location_id",
+        "CAST(pmod(hash(id, 3), 256) AS INT) AS dropoff_location_id",
+        "md5(string(id)) AS source_row_hash", "0 AS tip_amount", "0 AS tolls_amount",
+    )
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = {p.name for p in checkpoints.glob("rdd-*")}
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    fact = wh.read_path(load.write_fact(wh, trips, rows_per_file=80))
+    assert {p.name for p in checkpoints.glob("rdd-*")} <= before
+    assert fact.agg(F.min("trip_id"), F.max("trip_id"), F.count_distinct("trip_id")).first()[:] == (1, 16_000, 16_000)
+    for column, value in [("payment_type_id", 3), ("pickup_location_id", 100), ("dropoff_location_id", 100)]:
+        files = fact.groupBy(F.col("_metadata.file_path")).agg(
+            F.min(column).alias("low"), F.max(column).alias("high"), F.count("*").alias("rows")
+        )
+        read = files.where((F.col("low") <= value) & (F.col("high") >= value)).agg(F.sum("rows")).first()[0]
+        assert 0 < read < 16_000 * 0.45, column
 
 
 def test_quality_report_scans_staging_once(spark, small_dir):
@@ -84,11 +111,9 @@ def test_lookup_joins_are_broadcast(spark, small_dir):
 
 
 def test_stored_fact_prunes_by_pickup_date(spark, small_dir, tmp_path):
-    from tripstar.plans import load
-    from tripstar.plans.warehouse import Warehouse
 
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    path = load.write_fact(wh, TripTables(spark, small_dir, load_ts=LOAD_TS).fact_trips())
+    path = load.write_fact(wh, TripTables(spark, small_dir, load_ts=LOAD_TS).fact())
     fact = wh.read_path(path)
     one_day = fact.where(F.col("pickup_date_id") == 20240105)
     plan = _plan(one_day)
@@ -109,8 +134,6 @@ def test_fact_date_layout_adds_up(spark, small_dir):
 
 
 def test_report_view_aggregates_before_a_broadcast_join(spark, small_dir, tmp_path):
-    from tripstar.plans import load
-    from tripstar.plans.warehouse import Warehouse
     from tripstar.sources.lookup import read_zone_lookup
 
     t = TripTables(spark, small_dir, load_ts=LOAD_TS)

@@ -183,7 +183,7 @@ def dim_location_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFra
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the trip fact; trip_id runs 1 to N."""
     wh = _warehouse(spark, data_dir)
-    path = load.write_fact(wh, _tables(spark, data_dir).fact_trips())
+    path = load.write_fact(wh, _tables(spark, data_dir).fact())
     wh.publish({"fact_trips": path})
     return wh.read_path(path, "fact_trips")
 

@@ -1,23 +1,14 @@
 """Surrogate keys numbered 1 to N without a single-task row_number().
 
-with_row_numbers numbers rows by position without moving them; with_content_numbers
-numbers them by content, independent of layout. A global row_number() would pull every
-row through one task.
-
-For with_row_numbers, each row keeps its
-partition: rows are tagged with their partition and position, the per-partition counts
-(one small row per partition) become running offsets, and the offsets are broadcast back.
-The data itself is never shuffled. For the same input files and settings the numbering
-is the same on every run, and a recomputed partition gets the same numbers.
-
-Row order inside each partition must be reproducible: a file scan with filters and
-projections, or a shuffle followed by a sort on a total order. (Rows arriving from a
-shuffle without a sort come in fetch order, which can change when a task is recomputed.)
+A global row_number() would pull every row through one task. Here rows are put in order over
+many tasks, and each task numbers its own rows from the count of all rows before them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.session import ensure_checkpoint_dir
@@ -25,9 +16,18 @@ from tripstar.session import ensure_checkpoint_dir
 _POSITION_BITS = 33
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
+# Rows that one task sorts and one file holds.
+RANGE_ROWS = 1_000_000
+
 
 def with_row_numbers(df: DataFrame, name: str) -> DataFrame:
-    """Add `name`, a bigint numbering the rows 1 to N, as the first column."""
+    """Add `name`, a bigint numbering the rows 1 to N by position, as the first column.
+
+    Each row keeps its partition: the per-partition counts (one small row per partition)
+    become running offsets that are broadcast back, so the data is never shuffled. Row order
+    inside each partition must be reproducible, as in a file scan or a checkpoint; rows
+    straight from a shuffle come in fetch order, which can change when a task is recomputed.
+    """
     tagged = df.withColumn("_rid", F.monotonically_increasing_id())
     partition = F.shiftright(F.col("_rid"), _POSITION_BITS)
     position = F.col("_rid").bitwiseAND(F.lit(_POSITION_MASK))
@@ -40,61 +40,24 @@ def with_row_numbers(df: DataFrame, name: str) -> DataFrame:
     )
 
 
-# Rows per hash bucket: what one task sorts to number them.
-BUCKET_ROWS = 100_000
-# Copies of one row beyond this many are expanded in chunks spread over several tasks.
-EXPANSION_CHUNK = 1_000_000
+def in_total_order(df: DataFrame, order: Sequence[Column], rows: int | None = None) -> DataFrame:
+    """df sorted over ranges of about `rows` rows, checkpointed so that every read sees one order.
 
+    Rows equal in `order` must be equal everywhere. Their copies are told apart by where they
+    were read, so a row repeated any number of times is spread over as many ranges as it fills.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranges = max(df.count() // (rows or RANGE_ROWS) + 1, df.sparkSession.sparkContext.defaultParallelism)
+    keys = [f"_key{i}" for i in range(len(order))]
+    keyed = df.select("*", *[c.alias(k) for c, k in zip(order, keys, strict=True)], F.monotonically_increasing_id().alias("_copy"))
+    ranged = keyed.repartitionByRange(ranges, *keys, "_copy").sortWithinPartitions(*keys)
+    return ranged.drop(*keys, "_copy").checkpoint()
 
-def with_content_numbers(
-    df: DataFrame, name: str, key: list[str] | None = None, buckets: int | None = None
-) -> DataFrame:
-    """Add `name`, a bigint numbering the rows 1 to N by their content alone.
 
-    `key` may name columns that already identify a row's content (rows equal on them are
-    equal everywhere); buckets and the order within them then use only those. By default
-    every column is the key.
+def with_content_numbers(df: DataFrame, name: str, order: Sequence[Column] | None = None) -> DataFrame:
+    """Add `name`, a bigint numbering the rows 1 to N in `order`, by default that of all columns.
 
     The number depends only on the multiset of rows, never on file layout, partitioning,
     sampling or retries, so rebuilding the same rows gives the same numbers.
-
-    1. Identical rows collapse into one row with a count (partial aggregation combines a
-       group of copies before the shuffle, however large it is).
-    2. Distinct rows fall into hash buckets; within a bucket a running sum of counts in
-       content order gives each row its start, and per-bucket totals (one small row per
-       bucket) give each bucket its offset. The ranked distinct rows are checkpointed to
-       the session's reliable checkpoint folder, so both are read from one computation.
-    3. Each distinct row expands back into its copies numbered start+1 ... start+count;
-       counts above EXPANSION_CHUNK are expanded chunk by chunk on different tasks.
     """
-    keys = [F.col(f"`{c}`") for c in (key or df.columns)]
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    b = buckets or df.count() // BUCKET_ROWS + 1
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(b))
-
-    ensure_checkpoint_dir(df.sparkSession)
-    # Grouping by every column keeps a hash aggregate (count is a fixed-width buffer).
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).withColumn("_b", bucket)
-    in_bucket = Window.partitionBy("_b").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = distinct.withColumn("_before", F.coalesce(F.sum("_n").over(in_bucket), F.lit(0))).checkpoint()
-
-    sizes = ranked.groupBy("_b").agg(F.sum("_n").alias("_size"))
-    before_bucket = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_b", F.coalesce(F.sum("_size").over(before_bucket), F.lit(0)).alias("_offset"))
-    started = ranked.join(F.broadcast(offsets), "_b").withColumn("_start", F.col("_offset") + F.col("_before"))
-
-    few = started.where(F.col("_n") <= EXPANSION_CHUNK).select(
-        *cols, F.explode(F.sequence(F.col("_start") + 1, F.col("_start") + F.col("_n"))).alias(name)
-    )
-    chunks = (
-        started.where(F.col("_n") > EXPANSION_CHUNK)
-        .select(*cols, "_start", "_n", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / EXPANSION_CHUNK))).alias("_c"))
-        .select(
-            *cols,
-            (F.col("_start") + F.col("_c") * EXPANSION_CHUNK).alias("_cs"),
-            F.least(F.col("_n") - F.col("_c") * EXPANSION_CHUNK, F.lit(EXPANSION_CHUNK)).alias("_cn"),
-        )
-        .repartition("_cs")
-    )
-    many = chunks.select(*cols, F.explode(F.sequence(F.col("_cs") + 1, F.col("_cs") + F.col("_cn"))).alias(name))
-    return few.unionByName(many).select(F.col(name).cast("long").alias(name), *cols)
+    return with_row_numbers(in_total_order(df, order or [F.col(f"`{c}`") for c in df.columns]), name)

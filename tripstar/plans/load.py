@@ -13,13 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar.operators.keys import in_total_order, with_row_numbers
 from tripstar.operators.quality import ForeignKey, KeySpec, key_checks, orphan_keys, post_load_gate
 from tripstar.plans import star
 from tripstar.plans.quality import data_quality_results
 from tripstar.plans.staging import stage_files, stage_trip_file
 from tripstar.plans.warehouse import Warehouse
 from tripstar.schema import DEFAULT_WINDOW
-from tripstar.session import run_timestamp
+from tripstar.session import drop_checkpoint, run_timestamp
 
 WAREHOUSE_TABLES = [
     "data_quality_results",
@@ -35,17 +36,18 @@ class WarehouseCheckError(RuntimeError):
     """A built table broke a key or foreign-key check; nothing was published."""
 
 
-FACT_SORT_KEYS = ["payment_type_id", "pickup_location_id", "dropoff_location_id"]
+def write_fact(wh: Warehouse, trips: DataFrame, rows_per_file: int | None = None) -> str:
+    """Number fact rows and store them one folder per pickup date, in the order of their numbers.
 
-
-def write_fact(wh: Warehouse, fact: DataFrame) -> str:
-    """Store the fact one folder per pickup date, sorted within each file by payment type
-    and locations, so date filters read only their folders and the others skip row groups.
-
-    The numbered fact arrives spread evenly over tasks; each task sorts its rows and
-    writes one file per date it holds, so no further shuffle is needed.
+    One shuffle puts the rows in the order that both the files and trip_id follow. Each file
+    then covers few payment types and locations, so date filters read only their folders and
+    filters on the others skip most files.
     """
-    return wh.write("fact_trips", fact, partition_by="pickup_date_id", sort_by=FACT_SORT_KEYS, clustered=True)
+    ordered = in_total_order(trips, star.fact_order(), rows_per_file)
+    fact = with_row_numbers(ordered, "trip_id")
+    path = wh.write("fact_trips", fact, partition_by="pickup_date_id", sort_by=["trip_id"], clustered=True)
+    drop_checkpoint(ordered)
+    return path
 
 
 def fact_date_layout(fact: DataFrame) -> DataFrame:
@@ -138,7 +140,7 @@ def refresh_warehouse(
     run_ts = run_ts or run_timestamp()
     versions = {}
     versions["data_quality_results"] = wh.write("data_quality_results", data_quality_results(staging, run_ts, window))
-    versions["fact_trips"] = write_fact(wh, star.fact_trips(star.valid_trips(staging, window), run_ts))
+    versions["fact_trips"] = write_fact(wh, star.fact_rows(star.valid_trips(staging, window), run_ts))
     fact = wh.read_path(versions["fact_trips"], "fact_trips")
     versions["dim_date"] = wh.write("dim_date", star.dim_date_from_fact(fact))
     versions["dim_vendor"] = wh.write("dim_vendor", star.dim_vendor(staging))

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstar.functions.bits import interleave_bits
 from tripstar.functions.dates import (
     date_from_key,
     date_key,
@@ -31,7 +32,6 @@ from tripstar.plans.rules import valid_condition
 from tripstar.plans.staging import STAGING_RAW_SQL
 from tripstar.schema import (
     DEFAULT_WINDOW,
-    FACT_COLUMNS,
     NA_TOKENS,
     PAYMENT_FALLBACK,
     PAYMENT_LABELS,
@@ -194,16 +194,23 @@ def fact_rows(valid: DataFrame, load_ts: dt.datetime) -> DataFrame:
 FACT_CONTENT_KEY = ["source_row_hash", "tip_amount", "tolls_amount"]
 
 
+def fact_order() -> list[Column]:
+    """The order of the stored fact: date, payment type, both locations alike, then content.
+
+    The bits of the two locations are interleaved, so a stretch of rows covers few pickup
+    zones and few dropoff zones, and a filter on either skips most files.
+    """
+    near = interleave_bits(F.col("pickup_location_id"), F.col("dropoff_location_id"))
+    return [F.col("pickup_date_id"), F.col("payment_type_id"), near, *map(F.col, FACT_CONTENT_KEY)]
+
+
 def fact_trips(valid: DataFrame, load_ts: dt.datetime) -> DataFrame:
     """One row per valid trip, repeats kept, with trip_id numbering the rows 1 to N.
 
-    trip_id is derived from the trips' content, load time excluded (see
-    with_content_numbers), so it is the same on every rerun over the same trips however
-    staging happens to be laid out.
+    trip_id follows the order of the stored fact, which depends on the trips' content alone,
+    so it is the same on every rerun over the same trips however staging happens to be laid out.
     """
-    trips = fact_rows(valid, load_ts).drop("load_datetime")
-    numbered = with_content_numbers(trips, "trip_id", key=FACT_CONTENT_KEY)
-    return numbered.withColumn("load_datetime", ntz_literal(load_ts)).select(*FACT_COLUMNS)
+    return with_content_numbers(fact_rows(valid, load_ts), "trip_id", fact_order())
 
 
 def daily_report(fact: DataFrame, dates: DataFrame) -> DataFrame:

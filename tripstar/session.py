@@ -6,7 +6,7 @@ import datetime as dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -36,6 +36,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
+def drop_checkpoint(df: DataFrame) -> None:
+    """Delete the files of a frame that checkpoint() returned, once nothing reads it any more."""
+    file = df._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if file.isDefined():
+        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(file.get())
+        path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run_timestamp() -> dt.datetime:
     """The wall-clock time of this run, read once and shared by every row it writes."""
     return dt.datetime.now()
