@@ -82,7 +82,10 @@ def test_streamed_dedup_keeps_one_row_per_hash(spark, arrivals, tmp_path):
     got = _run_twice(stream.stream_dedup_fact, spark, arrivals, tmp_path)
     _, fact = _batch_fact(spark, arrivals)
     assert got.count() == fact.select("source_row_hash").distinct().count()
-    assert got.select("source_row_hash").distinct().count() == got.count()
+    # Copies with one hash may differ in tip and tolls only; every other value must be a batch value.
+    rest = [c for c in got.columns if c not in ("tip_amount", "tolls_amount", "load_datetime")]
+    want = fact.dropDuplicates(["source_row_hash"]).select(*rest)
+    assert normalized(got.select(*rest).collect(), 9) == normalized(want.collect(), 9)
 
 
 def test_streamed_staging_of_both_file_kinds(spark, small_dir, tmp_path):

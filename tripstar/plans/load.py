@@ -20,7 +20,7 @@ from tripstar.plans.quality import data_quality_results
 from tripstar.plans.staging import stage_files, stage_trip_file
 from tripstar.plans.warehouse import Warehouse
 from tripstar.schema import DEFAULT_WINDOW
-from tripstar.session import drop_checkpoint, run_timestamp
+from tripstar.session import drop_checkpoint, ensure_checkpoint_dir, run_timestamp
 
 WAREHOUSE_TABLES = [
     "data_quality_results",
@@ -31,6 +31,9 @@ WAREHOUSE_TABLES = [
     "fact_trips",
 ]
 
+# Staging columns whose ids make up the vendor, payment type and location dimensions.
+DIMENSION_IDS = ["vendor_id", "payment_type_id", "pickup_location_id", "dropoff_location_id"]
+
 
 class WarehouseCheckError(RuntimeError):
     """A built table broke a key or foreign-key check; nothing was published."""
@@ -133,9 +136,10 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Rebuild the six warehouse tables from staging and the lookup, check, then publish.
 
-    The fact is written first and dim_date is read off its two small date-key columns. Key and foreign-key checks run on the
-    written folders; any violation raises and nothing is published. Otherwise all six
-    tables go live in one publish and the report view is repointed.
+    The fact is written first and dim_date is read off its two small date-key columns. The
+    other dimensions share one scan of staging for its distinct ids. Key and foreign-key
+    checks run on the written folders; any violation raises and nothing is published.
+    Otherwise all six tables go live in one publish and the report view is repointed.
     """
     run_ts = run_ts or run_timestamp()
     versions = {}
@@ -143,9 +147,12 @@ def refresh_warehouse(
     versions["fact_trips"] = write_fact(wh, star.fact_rows(star.valid_trips(staging, window), run_ts))
     fact = wh.read_path(versions["fact_trips"], "fact_trips")
     versions["dim_date"] = wh.write("dim_date", star.dim_date_from_fact(fact))
-    versions["dim_vendor"] = wh.write("dim_vendor", star.dim_vendor(staging))
-    versions["dim_payment_type"] = wh.write("dim_payment_type", star.dim_payment_type(staging))
-    versions["dim_location"] = wh.write("dim_location", star.dim_location(staging, lookup))
+    ensure_checkpoint_dir(wh.spark)
+    ids = staging.select(*DIMENSION_IDS).distinct().checkpoint()
+    versions["dim_vendor"] = wh.write("dim_vendor", star.dim_vendor(ids))
+    versions["dim_payment_type"] = wh.write("dim_payment_type", star.dim_payment_type(ids))
+    versions["dim_location"] = wh.write("dim_location", star.dim_location(ids, lookup))
+    drop_checkpoint(ids)
 
     tables = {n: wh.read_path(p, n) for n, p in versions.items()}
     broken = [
@@ -178,7 +185,7 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def report_view(wh: Warehouse, paths: dict[str, str] | None = None) -> DataFrame:
     """The published daily report view, evaluated again on every read."""
     wh.register_views(star.DAILY_REPORT_VIEW_SQL, paths)
-    return wh.spark.table("daily_taxi_report")
+    return wh.spark.table(f"{wh.schema}.daily_taxi_report")
 
 
 def gate(wh: Warehouse, window: tuple[dt.datetime, dt.datetime] = DEFAULT_WINDOW) -> DataFrame:

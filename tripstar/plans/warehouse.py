@@ -1,4 +1,4 @@
-"""Publishing warehouse tables safely: versioned folders, an append-only publish log, views.
+"""Publishing warehouse tables safely: versioned folders, an append-only publish log, catalog views.
 
 Every write goes to a new folder under the warehouse root and is never touched again.
 A table becomes live only when a publish appends one small Parquet file naming its
@@ -6,6 +6,9 @@ folder to the publish log; a refresh publishes all of its tables in one such app
 A job that fails before publishing therefore leaves the previous tables live and
 readable, and a rerun simply writes new folders. Readers resolve each table to the
 folder of its latest publish.
+
+Published tables can also be read by name from any session on the same catalog: each
+warehouse has a schema of its own there, with one view per table on its live folder.
 """
 
 from __future__ import annotations
@@ -13,7 +16,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
-import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
@@ -29,19 +31,28 @@ MAX_RECORDS_PER_FILE = 5_000_000
 LOG_SCHEMA = "run_id string, table_name string, path string, schema_json string, published_at timestamp_ntz"
 
 
+def path_key(spark: SparkSession, path: str) -> str:
+    """A short name for a folder, the same however and from wherever its path is written."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    full = hadoop.Path(path)
+    if full.toUri().getScheme() is None:
+        full = hadoop.FileSystem.get(spark._jsc.hadoopConfiguration()).makeQualified(full)
+    return hashlib.sha1(full.toString().encode()).hexdigest()[:12]
+
+
 class Warehouse:
     """Versioned Parquet tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = f"trips_{path_key(spark, self.root)}"
         self._schemas: dict[str, T.StructType] = {}
 
     @classmethod
     def for_source(cls, spark: SparkSession, source: str) -> "Warehouse":
         """The warehouse of one source folder, under the session's shared folder."""
-        key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-        return cls(spark, f"{shared_dir(spark)}/warehouse/{key}")
+        return cls(spark, f"{shared_dir(spark)}/warehouse/{path_key(spark, source)}")
 
     # ------------------------------------------------------------------ writing
 
@@ -136,13 +147,28 @@ class Warehouse:
         return self.read_path(path, name)
 
     def register_views(self, report_view_sql: str | None = None, paths: Mapping[str, str] | None = None) -> list[str]:
-        """Temporary views for every live table (or the given folders), and the report view."""
+        """Point this warehouse's catalog views at every live table (or the given folders).
+
+        The report view reads the folders' views, so it follows each later refresh. Returns
+        the views' full names. With a lasting catalog, other applications see them too.
+        """
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION '{self.root}/_catalog'")
         names = []
         for name, path in (paths if paths is not None else self.current_paths()).items():
-            self.read_path(path, name).createOrReplaceTempView(name)
-            names.append(name)
-        if report_view_sql and {"fact_trips", "dim_date"} <= set(names):
-            sql = report_view_sql.format(fact="fact_trips", dim_date="dim_date")
-            self.spark.sql(f"CREATE OR REPLACE TEMP VIEW daily_taxi_report AS {sql}")
-            names.append("daily_taxi_report")
+            self._register(name, path)
+            names.append(f"{self.schema}.{name}")
+        fact, dim_date = f"{self.schema}.fact_trips", f"{self.schema}.dim_date"
+        if report_view_sql and {fact, dim_date} <= set(names):
+            sql = report_view_sql.format(fact=fact, dim_date=dim_date)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.schema}.daily_taxi_report AS {sql}")
+            names.append(f"{self.schema}.daily_taxi_report")
         return names
+
+    def _register(self, name: str, path: str) -> None:
+        """A catalog table on one written folder, and the view `name` on that table."""
+        version = f"{self.schema}.{name}_{path_key(self.spark, path)}"
+        columns = self.read_path(path, name).schema
+        if not self.spark.catalog.tableExists(version):
+            self.spark.catalog.createTable(version, path=path, source="parquet", schema=columns)
+        chosen = ", ".join(f"`{c}`" for c in columns.fieldNames())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.schema}.{name} AS SELECT {chosen} FROM {version}")

@@ -36,12 +36,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run wrote and nothing reads any more."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def drop_checkpoint(df: DataFrame) -> None:
     """Delete the files of a frame that checkpoint() returned, once nothing reads it any more."""
     file = df._jdf.queryExecution().logical().rdd().getCheckpointFile()
     if file.isDefined():
-        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(file.get())
-        path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+        delete_folder(df.sparkSession, file.get())
 
 
 def run_timestamp() -> dt.datetime:

@@ -5,9 +5,9 @@ Every job reads trip files as a Structured Streaming file source with the file k
 schema fixed in advance, stages each row exactly as the batch load does, and keeps its
 progress and state in a checkpoint folder. Appends go to a Parquet file sink, whose
 commit log makes each file's rows appear once however often the job stops and restarts.
-Stateful results (counts, report rows, window totals) are written per micro-batch by
-batch id, so a batch replayed after a restart overwrites its own output; readers take
-the latest version of every key. No watermark is set: a late trip still updates its day
+Stateful results (counts, report rows, window totals) are written per micro-batch under
+its batch id and the time of writing, so a batch replayed after a restart supersedes its own
+output; readers take the latest version of every key. No watermark is set: a late trip still updates its day
 or hour. State stays bounded because only trips inside the load window are aggregated.
 """
 
@@ -27,6 +27,10 @@ from tripstar.plans import star
 from tripstar.plans.rules import trip_rules
 from tripstar.plans.staging import stage
 from tripstar.schema import DEFAULT_WINDOW, RAW_TRIP_SCHEMA, TEXT_TRIP_SCHEMA
+from tripstar.session import delete_folder, run_id
+
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -87,11 +91,20 @@ def _by_batch(
     shape: Callable[[DataFrame], DataFrame] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Write each micro-batch's result under output/batch_id=N, replacing a replayed batch."""
+    """Write each micro-batch's result to a new folder, output/batch_id=N/run=TIME.
+
+    A complete result replaces the earlier ones: once a newer one is written, those that this
+    run wrote are deleted, except the last, which a reader may still have open.
+    """
+    written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = shape(batch) if shape else batch
-        out.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        folder = f"{output}/batch_id={batch_id}/run={run_id()}"
+        out.write.parquet(folder)
+        written.append(folder)
+        if mode == "complete" and len(written) > 2:
+            delete_folder(df.sparkSession, written.pop(0))
 
     writer = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode(mode)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -101,15 +114,15 @@ def _by_batch(
 def latest_complete(spark: SparkSession, output: str) -> DataFrame:
     """The rows of the newest batch of a complete-mode result."""
     df = spark.read.parquet(output)
-    newest = df.agg(F.max("batch_id").alias("batch_id"))
-    return df.join(F.broadcast(newest), "batch_id").drop("batch_id")
+    newest = df.agg(F.max(F.struct("batch_id", "run")).alias("_v")).select("_v.*")
+    return df.join(F.broadcast(newest), ["batch_id", "run"]).drop("batch_id", "run")
 
 
 def latest_per_key(spark: SparkSession, output: str, keys: Sequence[str]) -> DataFrame:
     """For an update-mode result, each key's row from the newest batch that updated it."""
     df = spark.read.parquet(output)
-    values = [c for c in df.columns if c not in (*keys, "batch_id")]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    values = [c for c in df.columns if c not in (*keys, "batch_id", "run")]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct("batch_id", "run")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
@@ -199,7 +212,16 @@ def stream_hourly_zone_counts(
 def stream_dedup_fact(
     spark: SparkSession, feeds: Sequence[TripFeed], output: str, checkpoint: str, window=DEFAULT_WINDOW
 ) -> DataFrame:
-    """Append each valid trip to the fact the first time its source row hash arrives."""
+    """Append each valid trip to the fact the first time its source row hash arrives.
+
+    The hashes seen so far are kept on the executors' disks, as they grow with all trips.
+    """
     fact = _valid_fact_stream(spark, feeds, window).dropDuplicates(["source_row_hash"])
-    _run(_append(fact, output, checkpoint))
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, DISK_STATE_STORE)
+    try:  # a query takes over the session's settings when it starts
+        query = _append(fact, output, checkpoint)
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
+    _run(query)
     return spark.read.parquet(output)
