@@ -29,7 +29,7 @@ TOKEN = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 ALPHABET = "".join(map(chr, range(33, 127)))
 #: A token is random when its log-likelihood ratio is at least this much in all.
 LEAST_LOG_RATIO = 12.0
-#: Documents whose words and checksums train the models.
+#: About how many documents lend their words and checksums to train the models.
 SAMPLED_DOCUMENTS = 2000
 
 
@@ -39,12 +39,17 @@ def _place(character: Column) -> Column:
 
 
 def labelled_strings(docs: DataFrame, *, text_col: str = "text", documents: int = SAMPLED_DOCUMENTS) -> DataFrame:
-    """(value, random): words of a bounded sample of documents, and as many strings random by make.
+    """(value, random): words of about `documents` documents, and as many strings random by make.
+
+    The documents are those whose text's hash falls in the lowest part of all hashes, so each
+    task picks its own.
 
     Checksums in hexadecimal and in base 64 look like keys do. Words of six or more characters
     are the ordinary identifiers, also joined in pairs as names in programs are.
     """
-    text = docs.select(docs[text_col].cast("string").alias("text")).where("text IS NOT NULL").orderBy(F.xxhash64("text"), "text").limit(documents)
+    text = docs.select(docs[text_col].cast("string").alias("text")).where("text IS NOT NULL")
+    part = min(2**64, documents * 2**64 // max(text.count(), 1))
+    text = text.where(F.xxhash64("text") <= part - 2**63 - 1)
     words = text.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z]{6,30}+"), F.lit(0))).alias("word")).distinct()
     digest = F.sha2("word", 256)
     keys = [digest, F.base64(F.unhex(digest)), F.upper(F.substring(F.base64(F.unhex(digest)), 1, 20))]
