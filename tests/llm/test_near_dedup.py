@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from tripstar.llm.near_dedup import document_classes, near_duplicate_classes, shingles, signatures
+from tripstar.llm.near_dedup import document_classes, drop_near_duplicates, near_duplicate_classes, shingles, signatures
 
 SCHEMA = "doc_id long, text string, node string, kept string"
 
@@ -80,6 +80,30 @@ def test_repeated_and_missing_ids(spark):
     assert near_duplicate_classes(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_links_between_outer_members(spark):
+    """Pairs that lie just outside the similarity of every other text around them."""
+    rng = random.Random(4)
+    base = [f"w{n}" for n in range(300)]
+    texts = {}
+    for pair in range(30):
+        words = list(base)
+        for at in rng.sample(range(300), 8):
+            words[at] = f"p{pair}-{at}"
+        texts[2 * pair] = " ".join(words)
+        words[rng.randrange(300)] = "edited"
+        texts[2 * pair + 1] = " ".join(words)
+    rows = near_duplicate_classes(spark.createDataFrame([(i, t, "n", "k") for i, t in texts.items()], SCHEMA)).collect()
+    assert {r.doc_id: r.class_id for r in rows} == brute_force(texts)
+
+
+def test_dropping_keeps_one_row_of_each_class_whatever_the_ids(spark):
+    data = [(1, "a b c d e f")] * 2 + [(1, "other words here"), (None, "x y z"), (None, "a b c d e f")]
+    docs = spark.createDataFrame([(i, t, "n", "k") for i, t in data], SCHEMA)
+    left = drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(r.text for r in left.collect()) == ["a b c d e f", "other words here", "x y z"]
+
+
 def test_documents(spark, odd_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
     got = {r.doc_id: r.class_id for r in document_classes(spark, odd_dir).collect()}

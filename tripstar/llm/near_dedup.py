@@ -6,9 +6,11 @@ chosen places of the signature. The first arrival at a place wins it. Two docume
 place with the probability that is their weighted similarity. Documents that agree on a whole
 band of places meet in a bucket.
 
-A bucket's members are compared with a few central members only, and classes that a bucket
-still leaves apart meet again in the next round. So a bucket costs in proportion to its size.
-Links are accepted on the exact share of common shingles.
+A bucket's members are first compared with a few central members, and classes that a bucket
+still leaves apart meet again in the next round. So a group of near copies costs in proportion
+to its size. Once central members bring no new links, those of the bucket's smaller classes are
+compared with all others, until every two members are compared or in one class. Links are
+accepted on the exact share of common shingles.
 """
 
 from __future__ import annotations
@@ -53,7 +55,7 @@ def shingles(words: np.ndarray, lengths: np.ndarray, size: int = WORDS) -> tuple
     left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(words))  # words to the document's end
     whole = np.repeat(lengths, lengths)
     hashed = np.zeros(len(words), np.uint64)
-    for i, offset in enumerate(np.arange(1, size + 1, dtype=np.uint64) * _STEP):
+    for i, offset in enumerate(np.arange(1, min(size, len(words)) + 1, dtype=np.uint64) * _STEP):
         part = _mixed(words[i:] + offset)
         hashed[: len(words) - i] += np.where(left[: len(words) - i] > i, part, np.uint64(0))
     starts = (left >= size) | (left == whole)
@@ -180,13 +182,16 @@ def near_duplicate_classes(
         signed.select(F.col("row").alias("node"), "shingles").join(central, "node", "left_semi")
     )
 
-    # members of a bucket that were not yet compared with all others of other classes
-    waiting = members.join(central, "node").select("bucket", "node", "held", "centrality", F.col("node").alias("class"))
+    # members of a bucket that were not yet compared with all others of other classes; kin: how
+    # many of them share the member's class
+    waiting = members.join(central, "node").select("bucket", "node", "held", "centrality", F.col("node").alias("class"), F.lit(1).cast("long").alias("kin"))
     waiting = scratch.write(waiting)
     links, tested = None, None
-    while True:
-        group = F.pmod(F.xxhash64("node"), F.lit(centres)).alias("group")
-        centre = waiting.groupBy("bucket", group).agg(F.max(F.struct("centrality", "node", "held", "class")).alias("c"))
+    hubs, most = True, centres
+    while not waiting.isEmpty():
+        group = F.pmod(F.xxhash64("node"), F.lit(most)).alias("group")
+        rank = F.lit(0).cast("long") if hubs else -F.col("kin")
+        centre = waiting.groupBy("bucket", group).agg(F.max(F.struct(rank.alias("rank"), "centrality", "node", "held", "class")).alias("c"))
         centre = centre.select("bucket", F.col("c.node").alias("centre"), F.col("c.held").alias("size"), F.col("c.class").alias("other"))
         met = waiting.join(centre, "bucket").where(F.col("class") != F.col("other"))
         near = F.least("held", "size") >= similarity * F.greatest("held", "size")
@@ -195,16 +200,19 @@ def near_duplicate_classes(
             pairs = pairs.join(tested, ["src", "dst"], "left_anti")
         pairs = scratch.write(pairs)
         found = scratch.write(_verified(pairs, sets, similarity))
-        if found.isEmpty():
-            break
         tested = pairs if tested is None else tested.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        classes = scratch.write(connected_components(links).select("node", F.col("component").alias("class")))
         # centres have met their buckets; what remains matters where classes are still apart
-        rest = waiting.join(centre.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti")
-        rest = rest.drop("class").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-        apart = rest.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        waiting = scratch.write(rest.join(apart.select("bucket"), "bucket", "left_semi").select(*waiting.columns))
+        rest = waiting.drop("kin").join(centre.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti")
+        if found.isEmpty():
+            hubs, most = False, most if hubs else most * centres
+        else:
+            links = found if links is None else links.unionByName(found)
+            classes = scratch.write(connected_components(links).select("node", F.col("component").alias("class")))
+            rest = rest.drop("class").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+        kin = rest.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("kin"))
+        apart = kin.groupBy("bucket").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
+        kin = kin.join(apart, "bucket", "left_semi")
+        waiting = scratch.write(rest.join(kin, ["bucket", "class"]).select(*waiting.columns))
 
     if links is None:
         grouped = texts.withColumn("class", F.col("node"))
@@ -216,11 +224,14 @@ def near_duplicate_classes(
     return grouped.join(sizes, "class").select("doc_id", "class_id", "class_size", (F.col("row") == F.col("class")).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """docs with one document of each class. Ids identify documents here; rows without one stay."""
-    classes = near_duplicate_classes(docs, id_col=id_col, text_col=text_col)
-    others = Scratch(docs.sparkSession).write(classes.where("NOT kept").select(F.col("doc_id").alias(id_col)))
-    return docs.join(others, id_col, "left_anti").select(*docs.columns)
+def drop_near_duplicates(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
+    """docs with one row of each class; ids play no part, so repeated and null ones are kept apart."""
+    scratch = Scratch(docs.sparkSession)
+    # written, since row numbers differ when rows are read anew
+    rows = scratch.write(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*docs.columns).alias("_doc")))
+    classes = near_duplicate_classes(rows.select("_row", F.col("_doc")[text_col].alias("text")), id_col="_row")
+    others = scratch.write(classes.where("NOT kept").select(F.col("doc_id").alias("_row")))
+    return rows.join(others, "_row", "left_anti").select("_doc.*")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
