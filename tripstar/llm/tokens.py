@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
 
-from tripstar.llm.frames import read_documents, slices, with_fields, without
+from tripstar.llm.frames import Scratch, read_documents, slices, with_fields, without
 from tripstar.llm.vocabulary import WordCodes, load_vocabulary, vocabulary_path, word_codes
 
 #: Words in the table that every task receives: a bound of about 20 MB.
@@ -45,7 +46,11 @@ def distinct_words(docs: DataFrame, vocabulary: str | None = None, *, text_col:
 
 
 def word_table(docs: DataFrame, vocabulary: str | None = None, *, text_col: str = "text", words: int = TABLE_WORDS) -> DataFrame:
-    """(word, codes): the `words` most frequent distinct words, each encoded once."""
+    """(word, codes): the most frequent distinct words, at most `words` of them, each encoded once.
+
+    Words of about the same frequency form a level, and whole levels go in from the top. So
+    only the levels' sizes are brought together, not the words of all partitions.
+    """
     path = vocabulary_path(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +60,11 @@ def word_table(docs: DataFrame, vocabulary: str | None = None, *, text_col: str
             yield pa.RecordBatch.from_arrays([words, pa.array(map(codes.__getitem__, words.to_pylist()), pa.binary())], ["word", "codes"])
 
     short = distinct_words(docs, vocabulary, text_col=text_col).where(F.length("word") <= WordCodes.LONGEST)
-    frequent = short.orderBy(F.desc("n"), "word").limit(words)
+    levelled = Scratch(docs.sparkSession).write(short.select("word", F.floor(8 * F.log2("n")).alias("level")))
+    sizes = levelled.groupBy("level").count().orderBy(F.desc("level")).collect()
+    held = accumulate(r["count"] for r in sizes)
+    levels = [r["level"] for r, total in zip(sizes, held, strict=True) if total <= words]
+    frequent = levelled.where(F.col("level") >= F.lit(min(levels))) if levels else levelled.limit(0)
     return frequent.select("word").mapInArrow(encode, "word string, codes binary")
 
 
