@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from tripstar.llm.near_dedup import document_classes, drop_near_duplicates, near_duplicate_classes, shingles, signatures
+from tripstar.llm.near_dedup import document_classes, drop_near_duplicates, near_duplicate_classes, odd_sketches, shingles, signatures
 
 SCHEMA = "doc_id long, text string, node string, kept string"
 
@@ -51,6 +51,16 @@ def test_signatures_estimate_weighted_similarity():
     assert abs((won[0] == won[1]).mean() - exact) < 0.03
 
 
+def test_odd_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(3)
+    for common, own in ((0, 1), (50, 3), (400, 40), (2000, 900)):
+        shared = rng.choice(2**32, common + 2 * own, replace=False).astype(np.uint64)
+        a, b = shared[: common + own], np.concatenate([shared[:common], shared[common + own :]])
+        left, right = odd_sketches(np.repeat([0, 1], [len(a), len(b)]), np.concatenate([a, b]), 2).view(np.uint64)
+        differing = int(np.bitwise_count(left ^ right).sum())
+        assert (differing > 0 or own == 1) and differing <= 2 * own
+
+
 def test_shingles_of_short_documents():
     words = np.arange(1, 14, dtype=np.uint64)
     document, _, count = shingles(words, np.array([0, 1, 4, 0, 5, 3]))

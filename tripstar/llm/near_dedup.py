@@ -9,7 +9,8 @@ band of places meet in a bucket.
 A bucket's members are first compared with a few central members, and classes that a bucket
 still leaves apart meet again in the next round. So a group of near copies costs in proportion
 to its size. Once central members bring no new links, those of the bucket's smaller classes are
-compared with all others, until every two members are compared or in one class. Links are
+compared with all others, until every two members are compared or in one class. Odd sketches,
+which bound from below how many shingles differ, rule out most pairs inside the join. Links are
 accepted on the exact share of common shingles.
 """
 
@@ -32,6 +33,8 @@ BANDS = 24
 BAND_PLACES = 6
 #: Central members of a bucket that the others are compared with in one round.
 CENTRES = 4
+#: 64-bit parts of a document's odd sketch.
+SKETCH = [f"odd{i}" for i in range(8)]
 #: Words handled at once in a task; bounds its memory.
 SLICE_WORDS = 2_000_000
 
@@ -87,6 +90,17 @@ def signatures(document: np.ndarray, shingle: np.ndarray, weight: np.ndarray, do
     return winner.reshape(documents, places)
 
 
+def odd_sketches(document: np.ndarray, shingle: np.ndarray, documents: int) -> np.ndarray:
+    """documents x len(SKETCH) integers: a bit is set when an odd number of shingles falls on it.
+
+    Sets whose sketches differ in n bits differ in at least n shingles.
+    """
+    bits = 64 * len(SKETCH)
+    at = document * bits + (_mixed(shingle + _STEP) % np.uint64(bits)).astype(np.int64)
+    odd = (np.bincount(at, minlength=documents * bits) & 1).astype(np.uint8)
+    return np.packbits(odd.reshape(documents, bits), axis=1).view(np.int64)
+
+
 def _word_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Parts of a batch with their word hashes end to end and the number of words of each row."""
     words = batch.column("words")
@@ -100,7 +114,9 @@ def _word_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.nda
 
 
 def sign_documents(docs: DataFrame, *, id_col: str, text_col: str, bands: int, band_places: int, words: int) -> DataFrame:
-    """(doc_id, copy_a, copy_b, shingles, bands): digests of the word sequence, the shingle set, the band keys.
+    """(doc_id, copy_a, copy_b, shingles, bands, odd0, odd1 ...) of each document.
+
+    These are two digests of the word sequence, the shingle set, the band keys and the odd sketch.
 
     A document without words has no shingles and no bands.
     """
@@ -128,13 +144,15 @@ def sign_documents(docs: DataFrame, *, id_col: str, text_col: str, bands: int, b
                         *copies,
                         pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(held)]).astype(np.int32), shingle.astype(np.uint32).view(np.int32)),
                         pa.ListArray.from_arrays(full, keys[lengths > 0].ravel().view(np.int64)),
+                        *map(pa.array, np.ascontiguousarray(odd_sketches(document, shingle, rows).T)),
                     ],
-                    ["doc_id", "copy_a", "copy_b", "shingles", "bands"],
+                    ["doc_id", "copy_a", "copy_b", "shingles", "bands", *SKETCH],
                 )
 
     split = F.filter(F.split(F.coalesce(docs[text_col].cast("string"), F.lit("")), "[\\x20\\x09-\\x0D]+"), lambda w: w != "")
     hashed = docs.select(docs[id_col].cast("long").alias("doc_id"), F.transform(split, lambda w: F.xxhash64(w)).alias("words"))
-    return hashed.mapInArrow(sign, "doc_id long, copy_a long, copy_b long, shingles array<int>, bands array<long>")
+    sketch = ", ".join(f"{part} long" for part in SKETCH)
+    return hashed.mapInArrow(sign, f"doc_id long, copy_a long, copy_b long, shingles array<int>, bands array<long>, {sketch}")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -179,22 +197,27 @@ def near_duplicate_classes(
     members = scratch.write(keyed.join(shared, "bucket"))
     central = members.groupBy("node").agg(F.sum("members").alias("centrality"))
     sets = scratch.write(
-        signed.select(F.col("row").alias("node"), "shingles").join(central, "node", "left_semi")
+        signed.select(F.col("row").alias("node"), "shingles", *SKETCH).join(central, "node", "left_semi")
     )
 
     # members of a bucket that were not yet compared with all others of other classes; kin: how
     # many of them share the member's class
-    waiting = members.join(central, "node").select("bucket", "node", "held", "centrality", F.col("node").alias("class"), F.lit(1).cast("long").alias("kin"))
-    waiting = scratch.write(waiting)
+    own = [F.col("node").alias("class"), F.lit(1).cast("long").alias("kin")]
+    waiting = members.join(central, "node").join(sets.select("node", *SKETCH), "node")
+    waiting = scratch.write(waiting.select("bucket", "node", "held", "centrality", *own, *SKETCH))
     links, tested = None, None
     hubs, most = True, centres
     while not waiting.isEmpty():
         group = F.pmod(F.xxhash64("node"), F.lit(most)).alias("group")
         rank = F.lit(0).cast("long") if hubs else -F.col("kin")
-        centre = waiting.groupBy("bucket", group).agg(F.max(F.struct(rank.alias("rank"), "centrality", "node", "held", "class")).alias("c"))
-        centre = centre.select("bucket", F.col("c.node").alias("centre"), F.col("c.held").alias("size"), F.col("c.class").alias("other"))
+        centre = waiting.groupBy("bucket", group).agg(F.max(F.struct(rank.alias("rank"), "centrality", "node", "held", "class", *SKETCH)).alias("c"))
+        theirs = {"node": "centre", "held": "size", "class": "other"} | {part: f"c_{part}" for part in SKETCH}
+        centre = centre.select("bucket", *[F.col("c")[name].alias(alias) for name, alias in theirs.items()])
         met = waiting.join(centre, "bucket").where(F.col("class") != F.col("other"))
+        # both follow from the similarity: sizes close together, and few shingles in one set only
+        differing = sum(F.bit_count(F.col(part).bitwiseXOR(F.col(f"c_{part}"))) for part in SKETCH)
         near = F.least("held", "size") >= similarity * F.greatest("held", "size")
+        near = near & (differing * (1 + similarity) <= (1 - similarity) * (F.col("held") + F.col("size")) + 1e-6)
         pairs = met.where(near).select(F.least("node", "centre").alias("src"), F.greatest("node", "centre").alias("dst")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["src", "dst"], "left_anti")
