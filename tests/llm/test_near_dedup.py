@@ -106,6 +106,15 @@ def test_links_between_outer_members(spark):
     assert {r.doc_id: r.class_id for r in rows} == brute_force(texts)
 
 
+def test_passages_repeated_in_one_text_only(spark):
+    texts = {}
+    for pair in range(30):
+        once, again = ([f"{kind}{pair}-{n}" for n in range(size)] for kind, size in (("w", 100), ("r", 30)))
+        texts |= {2 * pair + i: " ".join(once + again * times) for i, times in enumerate((2, 500))}
+    rows = near_duplicate_classes(spark.createDataFrame([(i, t, "n", "k") for i, t in texts.items()], SCHEMA)).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i - i % 2 for i in texts}
+
+
 def test_dropping_keeps_one_row_of_each_class_whatever_the_ids(spark):
     data = [(1, "a b c d e f")] * 2 + [(1, "other words here"), (None, "x y z"), (None, "a b c d e f")]
     docs = spark.createDataFrame([(i, t, "n", "k") for i, t in data], SCHEMA)

@@ -4,7 +4,8 @@ A document is its set of five-word shingles, weighted by how often each occurs.
 sends a stream of exponentially distributed arrivals, faster the more it weighs, to randomly
 chosen places of the signature. The first arrival at a place wins it. Two documents agree on a
 place with the probability that is their weighted similarity. Documents that agree on a whole
-band of places meet in a bucket.
+band of places meet in a bucket. A document that repeats shingles has a second signature, in
+which all weigh the same, so that texts with the same passages meet however often each has them.
 
 A bucket's members are first compared with a few central members, and classes that a bucket
 still leaves apart meet again in the next round. So a group of near copies costs in proportion
@@ -90,6 +91,30 @@ def signatures(document: np.ndarray, shingle: np.ndarray, weight: np.ndarray, do
     return winner.reshape(documents, places)
 
 
+def band_keys(document: np.ndarray, shingle: np.ndarray, count: np.ndarray, documents: int, bands: int, places: int) -> tuple[np.ndarray, np.ndarray]:
+    """(document, key) of each bucket that a document is in, by document.
+
+    Bands of the weighted and of the plain signature share their buckets, so a document without
+    repeated shingles, whose signatures are the same, meets others by either.
+    """
+
+    def keys(won: np.ndarray) -> np.ndarray:
+        place = np.arange(1, places + 1, dtype=np.uint64) * _STEP
+        mixed = _mixed(won.reshape(-1, bands, places) + place).sum(axis=2, dtype=np.uint64)
+        return _mixed(mixed + np.arange(bands, dtype=np.uint64) * _STEP)
+
+    weighted = keys(signatures(document, shingle, 1 + np.log(count), documents, bands * places))
+    plain = weighted.copy()
+    repeating = np.bincount(document, count > 1, documents) > 0
+    own = repeating[document]
+    number = np.cumsum(repeating) - 1
+    plain[repeating] = keys(signatures(number[document[own]], shingle[own], np.ones(own.sum()), int(repeating.sum()), bands * places))
+    both = np.concatenate([weighted, plain], axis=1)
+    held = np.concatenate([np.ones(weighted.shape, bool), plain != weighted], axis=1)
+    held &= (np.bincount(document, minlength=documents) > 0)[:, None]
+    return np.nonzero(held)[0], both[held]
+
+
 def odd_sketches(document: np.ndarray, shingle: np.ndarray, documents: int) -> np.ndarray:
     """documents x len(SKETCH) integers: a bit is set when an odd number of shingles falls on it.
 
@@ -126,10 +151,7 @@ def sign_documents(docs: DataFrame, *, id_col: str, text_col: str, bands: int, b
             for part, hashes, lengths in _word_slices(batch):
                 rows = len(lengths)
                 document, shingle, count = shingles(hashes, lengths, words)
-                won = signatures(document, shingle, 1 + np.log(count), rows, bands * band_places)
-                place = np.arange(1, band_places + 1, dtype=np.uint64) * _STEP
-                keys = _mixed(won.reshape(rows, bands, band_places) + place).sum(axis=2, dtype=np.uint64)
-                keys = _mixed(keys + np.arange(bands, dtype=np.uint64) * _STEP)
+                member, keys = band_keys(document, shingle, count, rows, bands, band_places)
                 position = np.arange(len(hashes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
                 ends = np.concatenate([[0], np.cumsum(lengths)])
                 copies = []
@@ -137,13 +159,13 @@ def sign_documents(docs: DataFrame, *, id_col: str, text_col: str, bands: int, b
                     sums = np.concatenate([[0], np.cumsum(_mixed(hashes * seed + position.astype(np.uint64) * _STEP))]).astype(np.uint64)
                     copies.append(pa.array((sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)))
                 held = np.bincount(document, minlength=rows)
-                full = np.concatenate([[0], np.cumsum(np.where(lengths > 0, bands, 0))]).astype(np.int32)
+                full = np.concatenate([[0], np.cumsum(np.bincount(member, minlength=rows))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
                         *copies,
                         pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(held)]).astype(np.int32), shingle.astype(np.uint32).view(np.int32)),
-                        pa.ListArray.from_arrays(full, keys[lengths > 0].ravel().view(np.int64)),
+                        pa.ListArray.from_arrays(full, keys.view(np.int64)),
                         *map(pa.array, np.ascontiguousarray(odd_sketches(document, shingle, rows).T)),
                     ],
                     ["doc_id", "copy_a", "copy_b", "shingles", "bands", *SKETCH],
