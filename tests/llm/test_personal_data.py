@@ -69,6 +69,14 @@ def test_contexts_lead_to_unknown_identifiers(spark):
     assert {r.doc_id: [s.value for s in r.found if s.kind == "context"] for r in rows if len(r.found) > len(r.base)} == {12: ["QX-88412-Z"]}
 
 
+def test_found_identifiers_lead_to_further_contexts(spark):
+    # made-up records: "contact:" introduces addresses and member numbers, "member" only numbers
+    texts = [f"contact: user{i}@mail.example" for i in range(6)] + [f"contact: QX-8841{i}-Z" for i in range(30)]
+    texts += [f"for member QX-8841{i}-Z today" for i in range(6)] + ["for member QX-99999-Z today", "for 123456 days"]
+    rows = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {r.doc_id for r in rows if len(r.found) > len(r.base)} == set(range(6, 43))
+
+
 def test_documents(spark, odd_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
     rows = document_personal_data(spark, odd_dir).collect()

@@ -3,8 +3,9 @@
 Addresses, phone and card numbers follow formats. They also seed a search for identifiers
 without one: the words that stand before them are lexical patterns. A pattern is trusted by
 how often an identifier follows it, over the whole corpus; an identifier is trusted by the
-patterns that introduce it. The two scores are computed in turn, and tokens that trusted
-patterns introduce are reported. Everything runs as Spark expressions.
+patterns that introduce it. The two scores are computed in turn until they settle; identifiers
+found on the way lead to further patterns. Tokens that trusted patterns introduce are reported.
+Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
@@ -30,10 +31,11 @@ IP_PARTS = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[
 TOKEN = r"(?<![A-Za-z0-9])(?=(?:[A-Za-z./-]*+[0-9]){4})[A-Za-z0-9]++(?:[./-][A-Za-z0-9]++)*+"
 LEAST_DIGITS = 4
 
-#: Rounds of scoring, the seeds that a pattern needs, and the score from which it is trusted.
-ROUNDS = 3
+#: The seeds that a pattern needs, the score from which it is trusted, and the rise in a round
+#: up to which a score has settled.
 LEAST_SEEDS = 5
 TRUSTED = 0.5
+SETTLED = 0.001
 
 
 def _digits(value: Column) -> Column:
@@ -74,20 +76,40 @@ def trusted_patterns(places: DataFrame, words: DataFrame) -> DataFrame:
     places: (pattern, value, seed), one row per identifier or candidate in the texts; words:
     (word), every word of the texts. A pattern's score is the summed score of the values after
     it, over all its occurrences; a value's is the best score of its patterns, and 1 for seeds.
+    Values that trusted patterns introduce count like seeds when further patterns are chosen.
     """
     scratch = Scratch(places.sparkSession)
     edges = places.where("pattern IS NOT NULL").groupBy("pattern", "value").agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed"))
     edges = scratch.write(edges)
-    seeded = edges.where("seed").groupBy("pattern").agg(F.count(F.lit(1)).alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-    seeded = scratch.write(seeded)
-    uses = words.join(seeded, words["word"] == seeded["pattern"], "left_semi").groupBy(F.col("word").alias("pattern")).agg(F.count(F.lit(1)).alias("uses"))
+    able = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("values")).where(F.col("values") >= LEAST_SEEDS)
+    uses = words.groupBy(F.col("word").alias("pattern")).agg(F.count(F.lit(1)).alias("uses")).join(able.select("pattern"), "pattern")
     graph = scratch.write(edges.join(uses, "pattern"))
-    value_scores = graph.groupBy("value").agg(F.max(F.col("seed").cast("double")).alias("score"))
-    for _ in range(ROUNDS):
-        scores = graph.join(value_scores, "value").groupBy("pattern").agg((F.sum(F.col("n") * F.col("score")) / F.max("uses")).alias("trust"))
-        best = F.max(F.when(F.col("seed"), 1.0).otherwise(F.least("trust", F.lit(1.0))))
-        value_scores = graph.join(scores, "pattern").groupBy("value").agg(best.alias("score"))
-    return scores.where(F.col("trust") >= TRUSTED).select("pattern")
+
+    # a value with one pattern has that pattern's score, which is therefore its score over the
+    # other occurrences; only values that are seeds or have several patterns carry scores on
+    alone = graph.groupBy("value").agg(F.count(F.lit(1)).alias("patterns"), F.max("seed").alias("known")).where("patterns = 1 AND NOT known")
+    own = graph.join(alone, "value", "left_semi").groupBy("pattern").agg(F.sum("n").alias("own"))
+    shared = graph.join(alone, "value", "left_anti").join(own, "pattern", "left")
+    shared = scratch.write(shared.select("pattern", "value", "n", "seed", (F.col("uses") - F.coalesce("own", F.lit(0))).alias("others")))
+
+    value_scores = shared.groupBy("value").agg(F.max(F.col("seed").cast("double")).alias("score"))
+    before = None
+    while True:
+        total, others = F.sum(F.col("n") * F.col("score")), F.max("others")
+        trust = F.when(total >= others, 1.0).otherwise(total / others)
+        found = F.count_if(F.col("score") >= TRUSTED)
+        scores = shared.join(value_scores, "value").groupBy("pattern").agg(trust.alias("trust"), found.alias("found"))
+        scores = scratch.write(scores.where(F.col("found") >= LEAST_SEEDS).select("pattern", "trust"))
+        # scores only rise, and patterns are only added
+        risen = scores
+        if before is not None:
+            last = before.withColumnRenamed("trust", "last")
+            risen = scores.join(last, "pattern", "left").where(F.col("last").isNull() | (F.col("trust") > F.col("last") + SETTLED))
+        if risen.isEmpty():
+            return scores.where(F.col("trust") >= TRUSTED).select("pattern")
+        before = scores
+        best = F.max(F.when(F.col("seed"), 1.0).otherwise(F.coalesce("trust", F.lit(0.0))))
+        value_scores = shared.join(scores, "pattern", "left").groupBy("value").agg(best.alias("score"))
 
 
 def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
