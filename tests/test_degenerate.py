@@ -10,6 +10,7 @@ from conftest import LOAD_TS
 from trip_rows import boundary_rows, write_lookup, write_trips
 from tripstar.plans import load, quality, star
 from tripstar.plans.staging import stage_files, stage_trip_file
+from tripstar.plans.totals import DAILY_TOTALS
 from tripstar.plans.warehouse import Warehouse
 from tripstar.schema import RAW_TRIP_SCHEMA, TEXT_TRIP_SCHEMA
 from tripstar.sources.lookup import read_optional_zone_lookup, read_zone_lookup
@@ -186,4 +187,4 @@ def test_full_load_stops_at_failing_step(spark, tmp_path):
     good = write_trips(spark, boundary_rows(), str(tmp_path / "good.parquet"))
     gate = load.full_load(wh, [good], lookup).first()
     assert (gate["staging_rows"], gate["fact_rows"], gate["report_dates_out_of_window"]) == (18, 8, 0)
-    assert set(wh.current_paths()) == {"staging", *load.WAREHOUSE_TABLES}
+    assert set(wh.current_paths()) == {"staging", DAILY_TOTALS, *load.WAREHOUSE_TABLES}

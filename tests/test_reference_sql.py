@@ -4,7 +4,7 @@ import pytest
 
 from oracle import assert_same_rows, duckdb_rows
 from tripstar import jobs
-from tripstar.plans import analytics, quality, staging, star
+from tripstar.plans import analytics, history, increments, quality, staging, star
 from tripstar.sources.lookup import ZONE_LOOKUP_LOAD_SQL
 
 
@@ -27,6 +27,10 @@ CASES = {
     "dq_failures_by_day": (jobs.dq_failures_by_day, quality.DQ_FAILURES_BY_DAY_SQL, None),
     "dq_failures_by_source_file": (jobs.dq_failures_by_source_file, quality.DQ_FAILURES_BY_SOURCE_FILE_SQL, None),
     "dq_failures_by_vendor": (jobs.dq_failures_by_vendor, quality.DQ_FAILURES_BY_VENDOR_SQL, None),
+    "incremental_load": (jobs.incremental_load, increments.EXTENDED_FACT_SQL, _fact_rows),
+    "reload_trip_days": (jobs.reload_trip_days, increments.REPLACED_DAYS_FACT_SQL, _fact_rows),
+    "dim_location_history": (jobs.dim_location_history, history.DIM_LOCATION_HISTORY_SQL, None),
+    "fare_total_audit": (jobs.fare_total_audit, analytics.FARE_TOTAL_AUDIT_SQL, None),
     "out_of_window_trips": (jobs.out_of_window_trips, analytics.OUT_OF_WINDOW_TRIPS_SQL, None),
     "dim_date": (jobs.dim_date, star.DIM_DATE_SQL, None),
     "dim_vendor": (jobs.dim_vendor, star.DIM_VENDOR_SQL, None),

@@ -1,4 +1,4 @@
-"""Published tables and the report as catalog views that belong to one warehouse."""
+"""Published tables and the report as catalog names that belong to one warehouse."""
 
 import os
 
@@ -27,14 +27,14 @@ def test_report_belongs_to_its_warehouse_and_follows_refreshes(spark, tmp_path):
     other = spark.newSession()
 
     def trips(wh):
-        return [r.trips_count for r in other.table(f"{wh.schema}.daily_taxi_report").collect()]
+        return [r.trips_count for r in other.table(f"{wh.names.report}").collect()]
 
     assert trips(a) == [3]
     b = refreshed(spark, str(tmp_path / "b"), 5)
     assert trips(a) == [3] and trips(b) == [5]
     refreshed(spark, str(tmp_path / "a"), 4)
     assert trips(a) == [4]
-    assert other.table(f"{a.schema}.fact_trips").columns == a.table("fact_trips").columns
+    assert set(other.table(a.names.of("fact_trips")).columns) == {*a.table("fact_trips").columns, "load_id"}
     assert not [t for t in spark.catalog.listTables() if t.isTemporary and t.name in ("staging", "dim_date")]
 
 

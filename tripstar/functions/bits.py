@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def interleave_bits(a: Column, b: Column, bits: int = 16) -> Column:
-    """One bigint that takes the low `bits` bits of a and b in turn, so that sorting by it keeps
-    rows together that are near each other in both."""
+def interleave_bits(a: str, b: str, bits: int = 16) -> Column:
+    """One bigint that takes the low `bits` bits of columns a and b in turn, so that sorting by it
+    keeps rows together that are near each other in both."""
 
-    def spread(c: Column, shift: int) -> list[Column]:
-        return [F.shiftleft(c.cast("long").bitwiseAND(F.lit(1 << i)), i + shift) for i in range(bits)]
+    def spread(column: str, shift: int) -> list[str]:
+        return [f"shiftleft(CAST(`{column}` AS bigint) & {1 << i}L, {i + shift})" for i in range(bits)]
 
-    return reduce(Column.bitwiseOR, spread(a, 1) + spread(b, 0))
+    return F.expr(" | ".join(spread(a, 1) + spread(b, 0)))

@@ -9,12 +9,15 @@ read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstar import __version__
-from tripstar.plans import analytics, insights, load, quality, star
+from tripstar.plans import analytics, history, increments, insights, load, quality, star
 from tripstar.plans import staging as staging_plans
 from tripstar.plans.dataset import TripTables
+from tripstar.plans.totals import DAILY_TOTALS, report_from_totals
 from tripstar.plans.warehouse import Warehouse
 from tripstar.schema import DEFAULT_ROW_CAP
 from tripstar.streaming import trips as stream
@@ -101,8 +104,8 @@ def unknown_location_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- staging tables
 
 
-def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    return Warehouse.for_source(spark, data_dir)
+def _warehouse(spark: SparkSession, data_dir: str, purpose: str = "warehouse") -> Warehouse:
+    return Warehouse.for_source(spark, data_dir, purpose)
 
 
 def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,9 +204,9 @@ def fact_clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- warehouse
 
 
-def _refreshed(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
+def _refreshed(spark: SparkSession, data_dir: str, purpose: str = "warehouse") -> tuple[Warehouse, DataFrame]:
     t = _tables(spark, data_dir)
-    wh = _warehouse(spark, data_dir)
+    wh = _warehouse(spark, data_dir, purpose)
     staging = load.stage_to_warehouse(wh, [t.raw_path], t.load_ts)
     counts = load.refresh_warehouse(wh, staging, t.optional_lookup(t.lookup_path), t.window, t.load_ts)
     return wh, counts
@@ -245,9 +248,84 @@ def end_to_end_load(spark: SparkSession, data_dir: str, cap: int | None = None)
     return load.full_load(wh, [t.raw_path], t.optional_lookup(t.lookup_path), t.window, cap)
 
 
+# ----------------------------------------------------------------- further loads
+#
+# These jobs start from a refreshed warehouse of their own, so they leave the main one alone.
+
+
+def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the text export's trips to a warehouse loaded from the raw file; the whole fact."""
+    t = _tables(spark, data_dir)
+    wh, _ = _refreshed(spark, data_dir, "further-files")
+    return increments.load_further_files(wh, [t.text_path], t.optional_lookup(t.lookup_path), t.window)
+
+
+def reload_trip_days(
+    spark: SparkSession, data_dir: str, days: increments.Days = increments.REPLACED_WEEK
+) -> DataFrame:
+    """Replace the trips of some pickup dates with the text export's; the whole fact."""
+    t = _tables(spark, data_dir)
+    wh, _ = _refreshed(spark, data_dir, "redelivered-days")
+    return increments.load_further_files(wh, [t.text_path], t.optional_lookup(t.lookup_path), t.window, days=days)
+
+
+def backfill_months(spark: SparkSession, data_dir: str, first: str = "2023-12", last: str = "2024-02") -> DataFrame:
+    """Load a period month by month, each month with its own window; trips and revenue per month."""
+    t = _tables(spark, data_dir)
+    wh = _warehouse(spark, data_dir, f"months-{first}-{last}")
+    staging = load.stage_to_warehouse(wh, [t.raw_path], t.load_ts)
+    months = increments.months_between(first, last)
+    increments.load_months(wh, staging, t.optional_lookup(t.lookup_path), months)
+    return increments.month_summary(load.report_view(wh), months)
+
+
+def warehouse_restore(spark: SparkSession, data_dir: str, keep: int = 3) -> DataFrame:
+    """Load the raw file, then the text export, and return to the first load; rows before and after."""
+    t = _tables(spark, data_dir)
+    wh, _ = _refreshed(spark, data_dir, "restored")
+    staging = load.stage_to_warehouse(wh, [t.text_path])
+    load.refresh_warehouse(wh, staging, t.optional_lookup(t.lookup_path), t.window)
+    return increments.return_to_previous_load(wh, keep)
+
+
+def report_by_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report from stored totals, after a refresh, a further file and a week's redelivery."""
+    t = _tables(spark, data_dir)
+    wh, _ = _refreshed(spark, data_dir, "totals")
+    lookup = t.optional_lookup(t.lookup_path)
+    increments.load_further_files(wh, [t.text_path], lookup, t.window)
+    increments.load_further_files(wh, [t.text_path], lookup, t.window, days=increments.REPLACED_WEEK)
+    return report_from_totals(wh.table(DAILY_TOTALS))
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kind and rows of every published table and the report, read by name from another session."""
+    wh, _ = _refreshed(spark, data_dir, "named")
+    return wh.names.contents(["staging", *load.WAREHOUSE_TABLES], spark.newSession())
+
+
+def dim_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier location dimension and this load's as dated versions."""
+    t = _tables(spark, data_dir)
+    versions = history.apply_location_state(history.location_history(t.prior_zone_dim), t.dim_location())
+    return _warehouse(spark, data_dir).replace("dim_location_history", versions)
+
+
+def revenue_by_zone_version(spark: SparkSession, data_dir: str, change_date: dt.date = dt.date(2024, 1, 15)) -> DataFrame:
+    """Revenue per pickup zone under the name and borough it had on the day of the trip."""
+    t = _tables(spark, data_dir)
+    versions = history.apply_location_state(history.location_history(t.prior_zone_dim), t.dim_location(), change_date)
+    return history.revenue_by_zone_version(t.fact(), versions)
+
+
 # ----------------------------------------------------------------- trip analytics
 
 
+def fare_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips charged another amount than the sum of their fare parts."""
+    return analytics.fare_total_audit(_tables(spark, data_dir).valid())
+
+
 def vendor_share_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's share of pickups per zone."""
     return analytics.vendor_share_by_zone(_tables(spark, data_dir).fact())

@@ -20,8 +20,8 @@ _POSITION_MASK = (1 << _POSITION_BITS) - 1
 RANGE_ROWS = 1_000_000
 
 
-def with_row_numbers(df: DataFrame, name: str) -> DataFrame:
-    """Add `name`, a bigint numbering the rows 1 to N by position, as the first column.
+def with_row_numbers(df: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Add `name`, a bigint numbering the rows from `after` + 1 by position, as the first column.
 
     Each row keeps its partition: the per-partition counts (one small row per partition)
     become running offsets that are broadcast back, so the data is never shuffled. Row order
@@ -36,7 +36,7 @@ def with_row_numbers(df: DataFrame, name: str) -> DataFrame:
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     numbered = tagged.join(F.broadcast(offsets), partition == F.col("_pid"))
     return numbered.select(
-        (F.col("_offset") + position + 1).cast("long").alias(name), *[F.col(f"`{c}`") for c in df.columns]
+        (F.col("_offset") + position + (after + 1)).cast("long").alias(name), *[F.col(f"`{c}`") for c in df.columns]
     )
 
 

@@ -120,25 +120,13 @@ def key_checks(spark: SparkSession, specs: Sequence[KeySpec]) -> DataFrame:
     """
     frames = []
     for spec in specs:
-        per_key = spec.df.groupBy(spec.key).agg(
-            F.count(F.lit(1)).alias("_rows"),
-            *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(spec.required)],
-        )
-        totals = per_key.agg(
-            F.count_if(F.col(spec.key).isNotNull() & (F.col("_rows") > 1)).alias("_dup"),
-            *[F.sum(f"_null_{i}").alias(f"_null_{i}") for i in range(len(spec.required))],
-        )
-        checks = [F.struct(F.lit("duplicate_key").alias("check_name"), F.col("_dup").alias("v"))]
-        checks += [
-            F.struct(F.lit(f"not_null:{c}").alias("check_name"), F.col(f"_null_{i}").alias("v"))
-            for i, c in enumerate(spec.required)
-        ]
+        nulls = [f"count_if(`{c}` IS NULL) AS _null_{i}" for i, c in enumerate(spec.required)]
+        per_key = spec.df.groupBy(spec.key).agg(F.expr("count(1) AS _rows"), *map(F.expr, nulls))
+        checks = [("duplicate_key", f"count_if(`{spec.key}` IS NOT NULL AND _rows > 1)")]
+        checks += [(f"not_null:{c}", f"sum(_null_{i})") for i, c in enumerate(spec.required)]
+        rows = ", ".join(f"struct('{name}' AS check_name, coalesce({count}, 0L) AS violations)" for name, count in checks)
         frames.append(
-            totals.select(F.inline(F.array(*checks))).select(
-                F.lit(spec.table_name).alias("table_name"),
-                "check_name",
-                F.coalesce(F.col("v"), F.lit(0)).cast("long").alias("violations"),
-            )
+            per_key.agg(F.expr(f"array({rows}) AS checks")).selectExpr(f"'{spec.table_name}' AS table_name", "inline(checks)")
         )
     out = frames[0]
     for f in frames[1:]:

@@ -721,6 +721,40 @@ GROUP BY 1
 """
 
 
+FARE_PARTS = [
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+    "improvement_surcharge", "congestion_surcharge", "airport_fee",
+]
+
+
+def fare_total_audit(valid: DataFrame) -> DataFrame:
+    """Valid trips whose charged total isn't the sum of their fare parts, to the last decimal."""
+    parts = sum((F.coalesce(F.col(c), F.lit(0)) for c in FARE_PARTS), F.lit(0)).cast(REVENUE)
+    audited = valid.select(
+        "vendor_id",
+        "tpep_pickup_datetime",
+        "tpep_dropoff_datetime",
+        "pickup_location_id",
+        "payment_type_id",
+        "total_amount",
+        parts.alias("parts_total"),
+        (F.col("total_amount") - parts).cast(REVENUE).alias("difference"),
+    )
+    return audited.where(F.col("difference") != 0)
+
+
+_PARTS_TOTAL_SQL = " + ".join(f"COALESCE({c}, 0)" for c in FARE_PARTS)
+
+FARE_TOTAL_AUDIT_SQL = f"""
+WITH {_RELATIONS}
+SELECT vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, pickup_location_id, payment_type_id, total_amount,
+       CAST({_PARTS_TOTAL_SQL} AS DECIMAL(28,4)) AS parts_total,
+       CAST(total_amount - ({_PARTS_TOTAL_SQL}) AS DECIMAL(28,4)) AS difference
+FROM staging
+WHERE {VALID_TRIPS_CONDITION_SQL} AND total_amount <> {_PARTS_TOTAL_SQL}
+"""
+
+
 # --------------------------------------------------------------------------- daily report
 
 

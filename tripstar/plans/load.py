@@ -17,6 +17,7 @@ from tripstar.operators.keys import in_total_order, with_row_numbers
 from tripstar.operators.quality import ForeignKey, KeySpec, key_checks, orphan_keys, post_load_gate
 from tripstar.plans import star
 from tripstar.plans.quality import data_quality_results
+from tripstar.plans.totals import DAILY_TOTALS, daily_totals
 from tripstar.plans.staging import stage_files, stage_trip_file
 from tripstar.plans.warehouse import Warehouse
 from tripstar.schema import DEFAULT_WINDOW
@@ -39,15 +40,15 @@ class WarehouseCheckError(RuntimeError):
     """A built table broke a key or foreign-key check; nothing was published."""
 
 
-def write_fact(wh: Warehouse, trips: DataFrame, rows_per_file: int | None = None) -> str:
+def write_fact(wh: Warehouse, trips: DataFrame, rows_per_file: int | None = None, after: int = 0) -> str:
     """Number fact rows and store them one folder per pickup date, in the order of their numbers.
 
     One shuffle puts the rows in the order that both the files and trip_id follow. Each file
     then covers few payment types and locations, so date filters read only their folders and
-    filters on the others skip most files.
+    filters on the others skip most files. Numbers start behind `after`.
     """
     ordered = in_total_order(trips, star.fact_order(), rows_per_file)
-    fact = with_row_numbers(ordered, "trip_id")
+    fact = with_row_numbers(ordered, "trip_id", after)
     path = wh.write("fact_trips", fact, partition_by="pickup_date_id", sort_by=["trip_id"], clustered=True)
     drop_checkpoint(ordered)
     return path
@@ -136,17 +137,19 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Rebuild the six warehouse tables from staging and the lookup, check, then publish.
 
-    The fact is written first and dim_date is read off its two small date-key columns. The
-    other dimensions share one scan of staging for its distinct ids. Key and foreign-key
-    checks run on the written folders; any violation raises and nothing is published.
-    Otherwise all six tables go live in one publish and the report view is repointed.
+    The fact is written first; one scan of it gives the totals per date, and those give
+    dim_date. The other dimensions share one scan of staging for its distinct ids. Key and
+    foreign-key checks run on the written folders; any violation raises and nothing is
+    published. Otherwise all tables go live in one publish, and the report follows them.
     """
     run_ts = run_ts or run_timestamp()
     versions = {}
     versions["data_quality_results"] = wh.write("data_quality_results", data_quality_results(staging, run_ts, window))
     versions["fact_trips"] = write_fact(wh, star.fact_rows(star.valid_trips(staging, window), run_ts))
     fact = wh.read_path(versions["fact_trips"], "fact_trips")
-    versions["dim_date"] = wh.write("dim_date", star.dim_date_from_fact(fact))
+    versions[DAILY_TOTALS] = wh.write(DAILY_TOTALS, daily_totals(fact))
+    totals = wh.read_path(versions[DAILY_TOTALS], DAILY_TOTALS)
+    versions["dim_date"] = wh.write("dim_date", star.dim_date_from_fact(totals))
     ensure_checkpoint_dir(wh.spark)
     ids = staging.select(*DIMENSION_IDS).distinct().checkpoint()
     versions["dim_vendor"] = wh.write("dim_vendor", star.dim_vendor(ids))
@@ -154,20 +157,24 @@ def refresh_warehouse(
     versions["dim_location"] = wh.write("dim_location", star.dim_location(ids, lookup))
     drop_checkpoint(ids)
 
-    tables = {n: wh.read_path(p, n) for n, p in versions.items()}
+    tables = {n: wh.read_path(versions[n], n) for n in WAREHOUSE_TABLES}
+    require_sound_keys(wh.spark, tables)
+    wh.publish(versions, load=True)
+    return table_counts(tables)
+
+
+def require_sound_keys(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Raise unless the tables pass every key and foreign-key check."""
     broken = [
         f"{r['table_name']}.{r['check_name']}={r['violations']}"
-        for r in warehouse_key_checks(wh.spark, tables).where(F.col("violations") > 0).collect()
+        for r in warehouse_key_checks(spark, tables).where(F.col("violations") > 0).collect()
     ]
     broken += [
         f"orphan {r['foreign_key']}={r['orphans']}"
-        for r in fact_orphan_keys(wh.spark, tables).where(F.col("orphans") > 0).collect()
+        for r in fact_orphan_keys(spark, tables).where(F.col("orphans") > 0).collect()
     ]
     if broken:
         raise WarehouseCheckError("warehouse checks failed, nothing published: " + ", ".join(broken))
-    wh.publish(versions)
-    wh.register_views(star.DAILY_REPORT_VIEW_SQL, versions)
-    return table_counts(tables)
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -182,21 +189,25 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def report_view(wh: Warehouse, paths: dict[str, str] | None = None) -> DataFrame:
-    """The published daily report view, evaluated again on every read."""
-    wh.register_views(star.DAILY_REPORT_VIEW_SQL, paths)
-    return wh.spark.table(f"{wh.schema}.daily_taxi_report")
+def report_view(wh: Warehouse) -> DataFrame:
+    """The published daily report view, evaluated again on every read.
+
+    Reading changes no names. Only where this catalog has none for the warehouse yet, as in a
+    new application without a lasting catalog, are they set up first.
+    """
+    if not wh.spark.catalog.tableExists(wh.names.report):
+        wh.show(wh.current_paths())
+    return wh.spark.table(wh.names.report)
 
 
 def gate(wh: Warehouse, window: tuple[dt.datetime, dt.datetime] = DEFAULT_WINDOW) -> DataFrame:
     """The post-load gate over the published staging, fact, report and quality results."""
-    paths = wh.current_paths()
-    tables = {n: wh.read_path(paths[n], n) for n in ["staging", "fact_trips", "data_quality_results"]}
+    tables = published_tables(wh, ["staging", "fact_trips", "data_quality_results"])
     return post_load_gate(
         wh.spark,
         tables["staging"],
         tables["fact_trips"],
-        report_view(wh, paths),
+        report_view(wh),
         tables["data_quality_results"],
         "report_date",
         window,

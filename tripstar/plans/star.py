@@ -200,7 +200,7 @@ def fact_order() -> list[Column]:
     The bits of the two locations are interleaved, so a stretch of rows covers few pickup
     zones and few dropoff zones, and a filter on either skips most files.
     """
-    near = interleave_bits(F.col("pickup_location_id"), F.col("dropoff_location_id"))
+    near = interleave_bits("pickup_location_id", "dropoff_location_id")
     return [F.col("pickup_date_id"), F.col("payment_type_id"), near, *map(F.col, FACT_CONTENT_KEY)]
 
 

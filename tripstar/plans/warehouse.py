@@ -1,14 +1,15 @@
-"""Publishing warehouse tables safely: versioned folders, an append-only publish log, catalog views.
+"""Publishing warehouse tables safely: folders written once, an append-only publish log, catalog names.
 
 Every write goes to a new folder under the warehouse root and is never touched again.
 A table becomes live only when a publish appends one small Parquet file naming its
-folder to the publish log; a refresh publishes all of its tables in one such append.
+folders to the publish log; a load publishes all of its tables in one such append.
 A job that fails before publishing therefore leaves the previous tables live and
 readable, and a rerun simply writes new folders. Readers resolve each table to the
-folder of its latest publish.
+folders of its latest publish.
 
-Published tables can also be read by name from any session on the same catalog: each
-warehouse has a schema of its own there, with one view per table on its live folder.
+A table may be live in several folders. Adding rows publishes the old folders and a new one;
+replacing one partition publishes the others as they are. Publishing an earlier load's
+folders again returns the warehouse to that load.
 """
 
 from __future__ import annotations
@@ -16,19 +17,26 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripstar.session import run_id, shared_dir
+from tripstar.plans.catalog import CatalogNames
+from tripstar.session import delete_folder, list_folders, run_id, shared_dir
 
 LOG = "_published"
 # Upper bound on rows per written file of a partitioned table (a few hundred MB of trips).
 MAX_RECORDS_PER_FILE = 5_000_000
-LOG_SCHEMA = "run_id string, table_name string, path string, schema_json string, published_at timestamp_ntz"
+LOG_SCHEMA = (
+    "run_id string, table_name string, path string, schema_json string, published_at timestamp_ntz, "
+    "load_id string, previous_load string"
+)
+# The folder level, and catalog column, that tells which write a row came from.
+WRITE_KEY = "load_id"
 
 
 def path_key(spark: SparkSession, path: str) -> str:
@@ -40,24 +48,38 @@ def path_key(spark: SparkSession, path: str) -> str:
     return hashlib.sha1(full.toString().encode()).hexdigest()[:12]
 
 
+@dataclass(frozen=True)
+class Load:
+    """One load as published: its tables' folders, and the load that was current before it."""
+
+    load_id: str
+    previous: str | None
+    paths: Mapping[str, list[str]]
+
+
+class NoEarlierLoad(LookupError):
+    """There is no earlier load to return to; nothing was changed."""
+
+
 class Warehouse:
     """Versioned Parquet tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schema = f"trips_{path_key(spark, self.root)}"
+        self.names = CatalogNames(spark, f"trips_{path_key(spark, self.root)}", self.root)
         self._schemas: dict[str, T.StructType] = {}
+        self._written: list[str] = []
 
     @classmethod
-    def for_source(cls, spark: SparkSession, source: str) -> "Warehouse":
-        """The warehouse of one source folder, under the session's shared folder."""
-        return cls(spark, f"{shared_dir(spark)}/warehouse/{path_key(spark, source)}")
+    def for_source(cls, spark: SparkSession, source: str, purpose: str = "warehouse") -> "Warehouse":
+        """The warehouse of one source folder and purpose, under the session's shared folder."""
+        return cls(spark, f"{shared_dir(spark)}/{purpose}/{path_key(spark, source)}")
 
     # ------------------------------------------------------------------ writing
 
     def new_path(self, name: str) -> str:
-        return f"{self.root}/{name}/{run_id()}"
+        return f"{self.root}/{name}/{WRITE_KEY}={run_id()}"
 
     def write(
         self,
@@ -80,6 +102,7 @@ class Warehouse:
         `in_place`, each task writes its rows as they are (a map-only write of a scan).
         """
         path = self.new_path(name)
+        self._written.append(path)
         self._schemas[path] = df.schema
         if in_place:
             df.write.parquet(path)
@@ -93,46 +116,87 @@ class Warehouse:
 
     # ------------------------------------------------------------------ publishing
 
-    def publish(self, versions: Mapping[str, str]) -> None:
-        """Make the given folders live, all in one append to the publish log."""
+    def publish(self, versions: Mapping[str, str | Sequence[str]], load: Load | bool = False) -> None:
+        """Make the given folders live, all in one append to the publish log.
+
+        `load` marks the tables as one load that can be returned to: True for a new one, or the
+        earlier load whose folders become live again.
+        """
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rid = run_id()
-        rows = [(rid, name, path, self._schemas[path].json(), stamp) for name, path in versions.items()]
+        if load is True:
+            loads = self.loads()
+            load = Load(rid, loads[-1].load_id if loads else None, {})
+        mark = (load.load_id, load.previous) if load else (None, None)
+        folders = {name: [p] if isinstance(p, str) else list(p) for name, p in versions.items()}
+        rows = [
+            (rid, name, path, self._schema_of(path).json(), stamp, *mark) for name, paths in folders.items() for path in paths
+        ]
         log = self.spark.createDataFrame(rows, LOG_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/{LOG}")
+        self.show(folders)
+
+    def show(self, folders: Mapping[str, Sequence[str]]) -> None:
+        """Point the catalog names of these tables at their folders."""
+        for name, paths in folders.items():
+            parts = [(self._values(p), p) for p in self._partitions(paths)]
+            # An empty write of a partitioned table has no partitions to show.
+            keys = max((list(values) for values, _ in parts), key=len)
+            shown = [(values, p) for values, p in parts if len(values) == len(keys)]
+            self.names.show(name, self._schema_of(paths[0]), keys, shown)
+        if {"fact_trips", "dim_date"} <= set(folders):
+            self.names.show_report()
+
+    def _partitions(self, paths: Iterable[str]) -> list[str]:
+        """The folders that hold files: date folders of a partitioned table, else the paths themselves."""
+        out = []
+        for path in paths:
+            out += [p for p in list_folders(self.spark, path) if "=" in p.rsplit("/", 1)[-1]] or [path]
+        return out
 
-    def _live(self) -> dict[str, tuple[str, str]]:
+    def _values(self, path: str) -> dict[str, str]:
+        """The partition values that a folder's path under the root spells out."""
+        return dict(part.split("=", 1) for part in path.removeprefix(self.root).split("/") if "=" in part)
+
+    def _log(self) -> DataFrame:
+        return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/{LOG}")
+
+    def _logged(self, query: Callable[[DataFrame], DataFrame]) -> list[T.Row]:
+        """Rows of a query over the publish log; none if nothing was published yet."""
         try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/{LOG}")
-            latest = log.groupBy("table_name").agg(
-                F.max_by(F.struct("path", "schema_json"), "run_id").alias("v")
-            )
-            rows = latest.collect()
+            return query(self._log()).collect()
         except AnalysisException as e:
             if e.getCondition() == "PATH_NOT_FOUND":
-                return {}
+                return []
             raise
-        return {r["table_name"]: (r["v"]["path"], r["v"]["schema_json"]) for r in rows}
-
-    def current_paths(self) -> dict[str, str]:
-        """Table name to live folder; one small row per table."""
-        live = self._live()
-        for path, schema_json in live.values():
-            if schema_json:
-                self._schemas.setdefault(path, T.StructType.fromJson(json.loads(schema_json)))
-        return {name: path for name, (path, _) in live.items()}
-
-    def read_path(self, path: str, name: str | None = None) -> DataFrame:
-        """Read a written folder with the schema it was written with (empty folders included)."""
-        schema = self._schemas.get(path)
-        if schema is None:
+
+    def _schema_of(self, path: str) -> T.StructType:
+        if path not in self._schemas:
             self.current_paths()
-            schema = self._schemas.get(path)
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        df = reader.parquet(path)
-        if schema is not None:
-            df = df.select(*schema.fieldNames())
-        return df
+        return self._schemas[path]
+
+    def current_paths(self) -> dict[str, list[str]]:
+        """Table name to live folders."""
+        publish = F.struct(F.collect_list("path").alias("paths"), F.first("schema_json").alias("schema_json"))
+        rows = self._logged(
+            lambda log: log.groupBy("table_name", "run_id")
+            .agg(publish.alias("v"))
+            .groupBy("table_name")
+            .agg(F.max_by("v", "run_id").alias("v"))
+        )
+        for r in rows:
+            schema = T.StructType.fromJson(json.loads(r["v"]["schema_json"]))
+            for path in r["v"]["paths"]:
+                self._schemas.setdefault(path, schema)
+        return {r["table_name"]: sorted(r["v"]["paths"]) for r in rows}
+
+    def read_path(self, path: str | Sequence[str], name: str | None = None) -> DataFrame:
+        """Read written folders of one table with the schema they were written with (empty ones included)."""
+        paths = [path] if isinstance(path, str) else list(path)
+        schema = self._schema_of(paths[0])
+        base = paths[0].split(f"/{WRITE_KEY}=")[0]
+        reader = self.spark.read.schema(T.StructType([*schema.fields, T.StructField(WRITE_KEY, T.StringType())]))
+        return reader.option("basePath", base).parquet(*paths).select(*schema.fieldNames())
 
     def table(self, name: str) -> DataFrame:
         paths = self.current_paths()
@@ -146,29 +210,92 @@ class Warehouse:
         self.publish({name: path})
         return self.read_path(path, name)
 
-    def register_views(self, report_view_sql: str | None = None, paths: Mapping[str, str] | None = None) -> list[str]:
-        """Point this warehouse's catalog views at every live table (or the given folders).
+    def insert(self, name: str, df: DataFrame, **write_options) -> DataFrame:
+        """Append df's rows to a published table by column name; columns that df lacks become NULL.
+
+        Earlier rows are neither read nor rewritten. An unknown column fails before anything
+        is written.
+        """
+        paths = self.current_paths()[name]
+        schema = self._schema_of(paths[0])
+        unknown = set(df.columns) - set(schema.fieldNames())
+        if unknown:
+            raise ValueError(f"{name} has no column {', '.join(sorted(unknown))}")
+        given = set(df.columns)
+        rows = df.select(
+            *[(F.col(f"`{f.name}`") if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
+        )
+        path = self.write(name, rows, **write_options)
+        self._schemas[path] = schema
+        self.publish({name: [*paths, path]})
+        return self.read_path([*paths, path], name)
+
+    def without_partitions(self, paths: Sequence[str], column: str, dropped: Callable[[str], bool]) -> list[str]:
+        """The folders that hold the rows of `paths` but for the partitions whose value is dropped.
+
+        Only folder names are read. A folder without any dropped partition stays as it is.
+        """
+        kept = []
+        for path in paths:
+            parts = self._partitions([path])
+            left = [p for p in parts if column not in self._values(p) or not dropped(self._values(p)[column])]
+            for p in left:
+                self._schemas[p] = self._schema_of(path)
+            kept += [path] if len(left) == len(parts) else left
+        return kept
+
+    # ------------------------------------------------------------------ earlier loads
+
+    def loads(self) -> list[Load]:
+        """All loads in the order in which they last became current."""
+        rows = self._logged(lambda log: log.where(F.col("load_id").isNotNull()))
+        for r in rows:
+            self._schemas.setdefault(r["path"], T.StructType.fromJson(json.loads(r["schema_json"])))
+        by_run: dict[str, list[T.Row]] = {}
+        for r in sorted(rows, key=lambda r: (r["run_id"], r["path"])):
+            by_run.setdefault(r["run_id"], []).append(r)
+        out: dict[str, Load] = {}
+        for published in by_run.values():
+            paths: dict[str, list[str]] = {}
+            for r in published:
+                paths.setdefault(r["table_name"], []).append(r["path"])
+            out.pop(published[0]["load_id"], None)
+            out[published[0]["load_id"]] = Load(published[0]["load_id"], published[0]["previous_load"], paths)
+        return list(out.values())
+
+    def restore_previous(self) -> Load:
+        """Make the load before the current one live again, all of its tables in one publish."""
+        loads = {load.load_id: load for load in self.loads()}
+        current = list(loads.values())[-1] if loads else None
+        earlier = loads.get(current.previous) if current else None
+        if earlier is None or not all(self._exists(p) for ps in earlier.paths.values() for p in ps):
+            raise NoEarlierLoad(f"no earlier load to return to under {self.root}")
+        self.publish(earlier.paths, earlier)
+        return earlier
+
+    def _exists(self, path: str) -> bool:
+        file = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return file.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(file)
+
+    def remove_old_loads(self, keep: int) -> list[str]:
+        """Delete what only loads older than the `keep` newest ones use; returns the deleted folders.
 
-        The report view reads the folders' views, so it follows each later refresh. Returns
-        the views' full names. With a lasting catalog, other applications see them too.
+        Folders that a failed load left behind go too. The live tables always stay. Only folders
+        that this object wrote are deleted, and none that it is about to publish may be waiting.
         """
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION '{self.root}/_catalog'")
-        names = []
-        for name, path in (paths if paths is not None else self.current_paths()).items():
-            self._register(name, path)
-            names.append(f"{self.schema}.{name}")
-        fact, dim_date = f"{self.schema}.fact_trips", f"{self.schema}.dim_date"
-        if report_view_sql and {fact, dim_date} <= set(names):
-            sql = report_view_sql.format(fact=fact, dim_date=dim_date)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.schema}.daily_taxi_report AS {sql}")
-            names.append(f"{self.schema}.daily_taxi_report")
-        return names
-
-    def _register(self, name: str, path: str) -> None:
-        """A catalog table on one written folder, and the view `name` on that table."""
-        version = f"{self.schema}.{name}_{path_key(self.spark, path)}"
-        columns = self.read_path(path, name).schema
-        if not self.spark.catalog.tableExists(version):
-            self.spark.catalog.createTable(version, path=path, source="parquet", schema=columns)
-        chosen = ", ".join(f"`{c}`" for c in columns.fieldNames())
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.schema}.{name} AS SELECT {chosen} FROM {version}")
+        loads = self.loads()
+        newest = sorted(loads, key=lambda load: load.load_id)[-max(keep, 1) :]
+        used = {p for load in newest for paths in load.paths.values() for p in paths}
+        used |= {p for paths in self.current_paths().values() for p in paths}
+        tables = {name for load in loads for name in load.paths}
+        removed = []
+        for folder in self._written:
+            if folder in used or folder.removeprefix(f"{self.root}/").split("/")[0] not in tables:
+                continue
+            # A load that reads some partitions of the folder keeps those.
+            parts = self._partitions([folder]) if any(p.startswith(f"{folder}/") for p in used) else [folder]
+            removed += [part for part in parts if part not in used]
+        for part in removed:
+            delete_folder(self.spark, part)
+        self._written = [p for p in self._written if p not in removed]
+        return removed

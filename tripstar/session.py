@@ -36,6 +36,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders directly inside one, written the way `folder` is."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return sorted(f"{folder}/{s.getPath().getName()}" for s in found if s.isDirectory())
+
+
 def delete_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder that this run wrote and nothing reads any more."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
