@@ -19,9 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField
 
-from tripstar.llm.frames import read_documents, slices, with_fields, without
+from tripstar.llm.frames import read_documents, slices, without
 
 UNDETERMINED = "und"
 #: Bounds of the training sample: documents per language, and word sequences made of them.
@@ -138,7 +137,7 @@ def train(sample: list[tuple[str, str]], steps: int = 60, seed: int = 7) -> Lang
 class WordReader(dict):
     """Word -> row of its emissions, or -1 if it has no letter; keeps at most `limit` words."""
 
-    def __init__(self, model: LanguageModel, limit: int = 500_000):
+    def __init__(self, model: LanguageModel, limit: int = 60_000):
         super().__init__()
         self.model, self.limit = model, limit
         self.rows = np.zeros((1024, len(model.labels)), np.float32)
@@ -208,18 +207,18 @@ def label_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "t
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, text_col):
-                labels, scores = shared.value.reader.label(part.column(text_col).to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(labels, pa.string()), pa.array(scores, pa.float64())],
-                    [*part.schema.names, "lang_pred", "score"],
-                )
+    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    def labelled(texts: pa.Array) -> pa.Array:
+        found: tuple[list[str], list[float]] = [], []
+        for part in slices(pa.record_batch([texts], ["text"])):
+            for column, values in zip(found, shared.value.reader.label(part.column("text").to_pylist())):
+                column.extend(values)
+        return pa.StructArray.from_arrays([pa.array(found[0], pa.string()), pa.array(found[1], pa.float64())], ["lang_pred", "score"])
 
+    # only the labels come back from Python, not the texts
     rest = without(docs, ["lang_pred", "score"])
-    rest = rest.withColumn(text_col, rest[text_col].cast("string"))
-    return rest.mapInArrow(label, with_fields(rest, [StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
+    rows = rest.select(F.struct(*rest.columns).alias("row"), labelled(rest[text_col].cast("string")).alias("found"))
+    return rows.select("row.*", "found.*")
 
 
 def held_out(doc_id: F.Column) -> F.Column:

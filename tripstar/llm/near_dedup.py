@@ -7,10 +7,9 @@ place with the probability that is their weighted similarity. Documents that agr
 band of places meet in a bucket. A document that repeats shingles has a second signature, in
 which all weigh the same, so that texts with the same passages meet however often each has them.
 
-A bucket's members are first compared with a few central members, and classes that a bucket
-still leaves apart meet again in the next round. So a group of near copies costs in proportion
-to its size. Once central members bring no new links, those of the bucket's smaller classes are
-compared with all others, until every two members are compared or in one class. Odd sketches,
+A bucket's members are first compared with a few central members, twice, so a group of near
+copies becomes one class at a cost in proportion to its size. Where a bucket still holds several
+classes, the members outside its largest class are then compared with all others. Odd sketches,
 which bound from below how many shingles differ, rule out most pairs inside the join. Links are
 accepted on the exact share of common shingles.
 """
@@ -36,8 +35,10 @@ BAND_PLACES = 6
 CENTRES = 4
 #: 64-bit parts of a document's odd sketch.
 SKETCH = [f"odd{i}" for i in range(8)]
+#: Members on either side of the pairs that one task compares.
+TILE = 2000
 #: Words handled at once in a task; bounds its memory.
-SLICE_WORDS = 2_000_000
+SLICE_WORDS = 200_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -178,11 +179,56 @@ def sign_documents(docs: DataFrame, *, id_col: str, text_col: str, bands: int, b
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The (src, dst) pairs whose shingle sets have at least this share in common."""
+    """The pairs (src, dst, ...) whose shingle sets have at least this share in common."""
     left = sets.select(F.col("node").alias("src"), F.col("shingles").alias("a"))
     right = sets.select(F.col("node").alias("dst"), F.col("shingles").alias("b"))
     common = F.size(F.array_intersect("a", "b"))
-    return pairs.join(left, "src").join(right, "dst").where(common >= similarity * (F.size("a") + F.size("b") - common)).select("src", "dst")
+    near = common >= similarity * (F.size("a") + F.size("b") - common)
+    return pairs.join(left, "src").join(right, "dst").where(near).select(*pairs.columns)
+
+
+#: A member's columns, and their names where it is the other side of a pair.
+OTHER = {"node": "other_node", "held": "other_held", "class": "other_class"} | {part: f"other_{part}" for part in SKETCH}
+
+
+def _with_centres(waiting: DataFrame, centres: int) -> tuple[DataFrame, DataFrame]:
+    """Members beside their bucket's central ones, and the members that were no centres."""
+    group = F.pmod(F.xxhash64("node"), F.lit(centres)).alias("group")
+    chosen = waiting.groupBy("bucket", group).agg(F.max(F.struct("centrality", *OTHER)).alias("c"))
+    centre = chosen.select("bucket", *[F.col("c")[name].alias(other) for name, other in OTHER.items()])
+    rest = waiting.join(centre.select("bucket", F.col("other_node").alias("node")), ["bucket", "node"], "left_anti")
+    return waiting.join(centre, "bucket").where("class <> other_class"), rest
+
+
+def _with_all(waiting: DataFrame) -> DataFrame:
+    """Members outside their bucket's largest class beside all others, in tiles of bounded size."""
+    per_class = waiting.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("kin"))
+    most = F.max(F.struct("kin", "class"))
+    buckets = per_class.groupBy("bucket").agg(most["class"].alias("largest"), most["kin"].alias("kin"), F.sum("kin").alias("members"))
+    sized = waiting.join(buckets, "bucket").withColumns({
+        "rows": (F.floor((F.col("members") - F.col("kin")) / TILE) + 1).cast("int"),
+        "columns": (F.floor(F.col("members") / TILE) + 1).cast("int"),
+    })
+    number = F.xxhash64("node")
+    outside = sized.where("class <> largest").select(
+        "bucket", "largest", *OTHER, F.pmod(number, "rows").cast("int").alias("row"),
+        F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"),
+    )
+    every = sized.select(
+        "bucket", *[F.col(name).alias(other) for name, other in OTHER.items()],
+        F.pmod(number, "columns").cast("int").alias("column"), F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"),
+    )
+    once = (F.col("other_class") == F.col("largest")) | (F.col("node") < F.col("other_node"))
+    return outside.join(every, ["bucket", "row", "column"]).where((F.col("class") != F.col("other_class")) & once)
+
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, class) after links between classes; a class is named for its smallest node."""
+    merged = connected_components(links)
+    alone = merged.select("node", F.col("node").alias("class"))
+    every = classes.unionByName(alone).distinct().withColumnRenamed("node", "member")
+    joined = every.join(merged, every["class"] == merged["node"], "left")
+    return joined.select(F.col("member").alias("node"), F.coalesce("component", "class").alias("class"))
 
 
 def near_duplicate_classes(
@@ -222,47 +268,28 @@ def near_duplicate_classes(
         signed.select(F.col("row").alias("node"), "shingles", *SKETCH).join(central, "node", "left_semi")
     )
 
-    # members of a bucket that were not yet compared with all others of other classes; kin: how
-    # many of them share the member's class
-    own = [F.col("node").alias("class"), F.lit(1).cast("long").alias("kin")]
     waiting = members.join(central, "node").join(sets.select("node", *SKETCH), "node")
-    waiting = scratch.write(waiting.select("bucket", "node", "held", "centrality", *own, *SKETCH))
-    links, tested = None, None
-    hubs, most = True, centres
-    while not waiting.isEmpty():
-        group = F.pmod(F.xxhash64("node"), F.lit(most)).alias("group")
-        rank = F.lit(0).cast("long") if hubs else -F.col("kin")
-        centre = waiting.groupBy("bucket", group).agg(F.max(F.struct(rank.alias("rank"), "centrality", "node", "held", "class", *SKETCH)).alias("c"))
-        theirs = {"node": "centre", "held": "size", "class": "other"} | {part: f"c_{part}" for part in SKETCH}
-        centre = centre.select("bucket", *[F.col("c")[name].alias(alias) for name, alias in theirs.items()])
-        met = waiting.join(centre, "bucket").where(F.col("class") != F.col("other"))
+    waiting = scratch.write(waiting.select("bucket", "node", "held", "centrality", F.col("node").alias("class"), *SKETCH))
+    classes = spark.createDataFrame([], "node long, class long")
+    for last in (False, False, True):
+        met, rest = (_with_all(waiting), None) if last else _with_centres(waiting, centres)
         # both follow from the similarity: sizes close together, and few shingles in one set only
-        differing = sum(F.bit_count(F.col(part).bitwiseXOR(F.col(f"c_{part}"))) for part in SKETCH)
-        near = F.least("held", "size") >= similarity * F.greatest("held", "size")
-        near = near & (differing * (1 + similarity) <= (1 - similarity) * (F.col("held") + F.col("size")) + 1e-6)
-        pairs = met.where(near).select(F.least("node", "centre").alias("src"), F.greatest("node", "centre").alias("dst")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["src", "dst"], "left_anti")
-        pairs = scratch.write(pairs)
-        found = scratch.write(_verified(pairs, sets, similarity))
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        # centres have met their buckets; what remains matters where classes are still apart
-        rest = waiting.drop("kin").join(centre.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti")
-        if found.isEmpty():
-            hubs, most = False, most if hubs else most * centres
-        else:
-            links = found if links is None else links.unionByName(found)
-            classes = scratch.write(connected_components(links).select("node", F.col("component").alias("class")))
+        differing = sum(F.bit_count(F.col(part).bitwiseXOR(F.col(OTHER[part]))) for part in SKETCH)
+        near = F.least("held", "other_held") >= similarity * F.greatest("held", "other_held")
+        near = near & (differing * (1 + similarity) <= (1 - similarity) * (F.col("held") + F.col("other_held")) + 1e-6)
+        first = F.col("node") < F.col("other_node")
+        ends = [("src", "node", "other_node"), ("dst", "other_node", "node"), ("one", "class", "other_class"), ("two", "other_class", "class")]
+        pairs = met.where(near).select(*[F.when(first, F.col(a)).otherwise(F.col(b)).alias(name) for name, a, b in ends])
+        found = scratch.write(_verified(pairs.distinct(), sets, similarity).select(F.col("one").alias("src"), F.col("two").alias("dst")).distinct())
+        if not found.isEmpty():
+            classes = scratch.write(_merged(classes, found))
+        if not last:
+            # what remains matters where a bucket still holds several classes
             rest = rest.drop("class").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-        kin = rest.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("kin"))
-        apart = kin.groupBy("bucket").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
-        kin = kin.join(apart, "bucket", "left_semi")
-        waiting = scratch.write(rest.join(kin, ["bucket", "class"]).select(*waiting.columns))
-
-    if links is None:
-        grouped = texts.withColumn("class", F.col("node"))
-    else:
-        grouped = texts.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+            apart = rest.groupBy("bucket").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b")
+            waiting = scratch.write(rest.join(apart, "bucket", "left_semi").select(*waiting.columns))
+
+    grouped = texts.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     scratch.drop(sets)
     grouped = scratch.write(signed.select("row", "doc_id").join(grouped, "row").select("row", "doc_id", "class"))
     sizes = grouped.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
