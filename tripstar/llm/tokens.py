@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
 
 from tripstar.llm.frames import Scratch, read_documents, slices, with_fields, without
-from tripstar.llm.vocabulary import WordCodes, load_vocabulary, vocabulary_path, word_codes
+from tripstar.llm.vocabulary import WordCodes, load_vocabulary, vocabulary_path
 
 #: Words in the table that every task receives: a bound of about 20 MB.
 TABLE_WORDS = 200_000
@@ -54,10 +56,10 @@ def word_table(docs: DataFrame, vocabulary: str | None = None, *, text_col: str
     path = vocabulary_path(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = word_codes(path)
+        packed = load_vocabulary(path).packed
         for batch in batches:
             words = batch.column(0)
-            yield pa.RecordBatch.from_arrays([words, pa.array(map(codes.__getitem__, words.to_pylist()), pa.binary())], ["word", "codes"])
+            yield pa.RecordBatch.from_arrays([words, pa.array(map(packed, words.to_pylist()), pa.binary())], ["word", "codes"])
 
     short = distinct_words(docs, vocabulary, text_col=text_col).where(F.length("word") <= WordCodes.LONGEST)
     levelled = Scratch(docs.sparkSession).write(short.select("word", F.floor(8 * F.log2("n")).alias("level")))
@@ -68,6 +70,19 @@ def word_table(docs: DataFrame, vocabulary: str | None = None, *, text_col: str
     return frequent.select("word").mapInArrow(encode, "word string, codes binary")
 
 
+@dataclass
+class WordTable:
+    """Encoded words as sent to the tasks; those of one Python worker share a single dictionary."""
+
+    path: str
+    words: pa.Table
+
+    @cached_property
+    def codes(self) -> WordCodes:
+        rows = (row for b in self.words.to_batches() for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
+        return WordCodes(load_vocabulary(self.path), rows)
+
+
 def encode_documents(docs: DataFrame, vocabulary: str | None = None, *, text_col: str = "text", words: int = TABLE_WORDS) -> DataFrame:
     """docs with `ids` (array of int): the whole text's token ids.
 
@@ -78,11 +93,10 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, *, text_col
     path = vocabulary_path(vocabulary)
     spark = docs.sparkSession
     table = word_table(docs, vocabulary, text_col=text_col, words=words).toArrow()
-    known = spark.sparkContext.broadcast(table)
+    known = spark.sparkContext.broadcast(WordTable(path, table))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = dict(zip(*(c.to_pylist() for c in known.value.columns), strict=True)) if known.value.num_rows else {}
-        codes = WordCodes(load_vocabulary(path), held, limit=400_000)
+        codes = known.value.codes
         for batch in batches:
             for part in slices(batch, text_col):
                 packed = [codes.encode(t) for t in part.column(text_col).to_pylist()]

@@ -13,7 +13,9 @@ import re
 import struct
 import sys
 import unicodedata
+from collections.abc import Iterable
 from functools import cached_property, lru_cache
+from itertools import islice
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -103,6 +105,11 @@ class Vocabulary:
             return [self.special[word]]
         return self._encoding.encode_ordinary(word)
 
+    def packed(self, word: str) -> bytes:
+        """A word's ids as little-endian uint32."""
+        ids = self.encode_word(word)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
 
 @lru_cache(maxsize=4)
 def load_vocabulary(path: str) -> Vocabulary:
@@ -112,23 +119,24 @@ def load_vocabulary(path: str) -> Vocabulary:
 class WordCodes(dict):
     """Word -> packed little-endian uint32 ids. A missing word is encoded on its first use.
 
-    Keeps `limit` words of at most `LONGEST` characters besides `known` ones and starts anew
+    Keeps `limit` words of at most `LONGEST` characters besides the given ones and drops them
     when full, so memory stays bounded on any text.
     """
 
     LONGEST = 16
 
-    def __init__(self, vocabulary: Vocabulary, known: dict[str, bytes] | None = None, limit: int = 600_000):
-        super().__init__(known or {})
-        self.vocabulary, self.known, self.limit = vocabulary, known or {}, limit + len(known or {})
+    def __init__(self, vocabulary: Vocabulary, known: Iterable[tuple[str, bytes]] = (), limit: int = 200_000):
+        super().__init__(known)
+        self.vocabulary, self.given = vocabulary, len(self)
+        self.limit = limit + self.given
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.vocabulary.encode_word(word)
-        code = struct.pack(f"<{len(ids)}I", *ids)
+        code = self.vocabulary.packed(word)
         if len(word) <= self.LONGEST:
             if len(self) >= self.limit:
-                self.clear()
-                self.update(self.known)
+                # the given words came first and stay
+                for old in list(islice(self, self.given, None)):
+                    del self[old]
             self[word] = code
         return code
 
