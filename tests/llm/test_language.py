@@ -60,3 +60,19 @@ def test_odd_texts(spark, model):
 def test_too_few_labels():
     assert train([]).reader.label(["text"]) == (["und"], [0.0])
     assert train([("en", "some words")]).reader.label(["text", "1"]) == (["en", "und"], [1.0, 0.0])
+
+
+def test_copies_do_not_fill_the_sample(spark, monkeypatch):
+    # Made-up texts: 500 copies of one, and a few others of the language.
+    seen = []
+    monkeypatch.setattr("tripstar.llm.language.train", seen.extend)
+    rows = [("en", "copy")] * 500 + [("en", f"text {i}") for i in range(40)] + [("de", "ein Text"), ("de", None), (None, "x")]
+    fit_language_model(spark.createDataFrame(rows, "lang string, text string"), documents=30)
+    assert len(seen) == len(set(seen)) == 31 and ("de", "ein Text") in seen
+
+
+def test_long_runs_of_letters_are_read_whole(model):
+    reader = model.reader
+    long = "q" * 100 + "schen" * 40
+    assert reader[long] >= 0 and long not in reader
+    assert reader.label([long])[0] != reader.label(["q" * 100])[0] or (reader.rows[reader[long]] != reader.rows[reader["q" * 100]]).any()

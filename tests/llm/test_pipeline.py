@@ -22,3 +22,12 @@ def test_stages(spark, odd_dir):
     packed = corpus_pipeline.pack_sequences(spark, docs, odd_dir)
     assert packed.select("doc_id").distinct().count() == counts[4]
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").isEmpty()
+
+
+def test_documents_without_labels_stay(spark):
+    # made-up rows, with a repeated one and a column whose name the stage also uses
+    data = [(1, "some words", None, 5.0), (1, "some words", None, 5.0), (2, "12 34", None, None), (3, None, None, None)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, lang string, score double")
+    left = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert left.dtypes == docs.dtypes and [r.doc_id for r in left.collect()] == [1, 1]
+    assert corpus_pipeline.keep_known_languages(spark, docs.limit(0), "").collect() == []

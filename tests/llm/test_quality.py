@@ -60,6 +60,8 @@ def test_outlying_documents(spark):
     rows = judge_documents(frame).collect()
     assert len(rows) == len(docs)
     assert {r.doc_id for r in rows if not r.kept} == {1000, 1001, None}
-    # too few documents to compare: only the limits hold
-    assert {r.doc_id for r in judge_documents(frame, least=1000).collect() if not r.kept} == {1001, None}
+    # pairs of few documents are compared together, and so is a table of few
+    assert {r.doc_id for r in judge_documents(frame, least=1000).collect() if not r.kept} == {1000, 1001, None}
+    few = frame.where("doc_id < 150 OR doc_id >= 1000")
+    assert {r.doc_id for r in judge_documents(few).collect() if not r.kept} == {1000, 1001}
     assert judge_documents(frame.limit(0)).collect() == []

@@ -17,7 +17,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.llm.frames import read_documents, slices, without
@@ -28,6 +28,8 @@ SAMPLED_DOCUMENTS = 300
 SEQUENCES = 4000
 SEQUENCE_WORDS = 40
 FEATURES = 1 << 17
+#: Letters of a word whose emissions a task keeps for its next occurrence.
+LONGEST_KEPT = 60
 #: Words per row in forward-backward, and how many words of context a row has on either side.
 ROW_WORDS, CONTEXT = 256, 32
 
@@ -41,7 +43,7 @@ def letters(text: str) -> list[str]:
 
 def features(word: str, lexicon: frozenset[str]) -> list[int]:
     """Hashed features: prefixes and suffixes of 1 to 3 letters, trigrams, and the word if known."""
-    framed = f"^{word[:60]}$"
+    framed = f"^{word}$"
     found = [f"<{word[:n]}" for n in (1, 2, 3)] + [f">{word[-n:]}" for n in (1, 2, 3)]
     found += [framed[i : i + 3] for i in range(len(framed) - 2)]
     if word in lexicon:
@@ -149,7 +151,9 @@ class WordReader(dict):
         if self.used == len(self.rows):
             self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
         self.rows[self.used] = self.model.emission(word)
-        self[word] = number = self.used
+        number = self.used
+        if len(word) <= LONGEST_KEPT:
+            self[word] = number
         self.used += 1
         return number
 
@@ -192,11 +196,21 @@ class WordReader(dict):
 def fit_language_model(
     labelled: DataFrame, *, text_col: str = "text", lang_col: str = "lang", documents: int = SAMPLED_DOCUMENTS
 ) -> LanguageModel:
-    """Learn from at most `documents` texts of each language, chosen by a hash of the text."""
+    """Learn from at most `documents` distinct texts of each language, those of lowest hash.
+
+    Every task drops the texts above a threshold that leaves about twice as many of each language.
+    """
     rows = labelled.select(labelled[lang_col].alias("lang"), labelled[text_col].alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= documents)
-    return train(sorted((r["lang"], r["text"]) for r in sample.select("lang", "text").collect()))
+    number = F.xxhash64("text")
+    texts = rows.groupBy("lang").agg(F.approx_count_distinct(number).alias("texts"))
+    low = (number.cast("double") / 2.0**64 + 0.5) * F.col("texts") <= 2 * documents + 20
+    drawn = rows.join(texts, "lang").where(low).select("lang", number.alias("number"), "text").distinct().collect()
+    sample, held = [], Counter()
+    for r in sorted(drawn):
+        if held[r["lang"]] < documents:
+            held[r["lang"]] += 1
+            sample.append((r["lang"], r["text"]))
+    return train(sorted(sample))
 
 
 def label_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:

@@ -21,6 +21,8 @@ MOST_REPEATED = 50  # percent of the words
 
 #: Documents that a language and source need for an estimate of their own; others are pooled.
 LEAST_DOCUMENTS = 200
+#: Documents that the spread of five statistics can be told from at all.
+LEAST_COMPARED = 50
 #: Share of documents that the estimate fits, and the steps in which it settles on them.
 CORE_SHARE, STEPS = 0.75, 6
 #: Squared distance from which a document is an outlier, where the median is that of 5
@@ -138,9 +140,10 @@ def judge_documents(
     """One row per document: doc_id, the COUNTS, base_failed, distance and kept.
 
     Documents within the limits are compared with those of their language and source; null is
-    a value like others. Pairs with fewer than `least` such documents are pooled, and without
-    `least` in the pool nothing more is rejected: distance is null there and for documents
-    beyond the limits. Other columns are ignored.
+    a value like others. Pairs with fewer than `least` such documents are pooled, and a pool
+    that is too small takes in the smallest of the other pairs. Only where fewer than
+    LEAST_COMPARED documents of the whole table are within the limits is nothing more rejected.
+    distance is null then, and for documents beyond the limits. Other columns are ignored.
     """
     scratch = Scratch(docs.sparkSession)
     own = F.to_json(F.struct(docs[lang_col].alias("lang"), docs[source_col].alias("source")))
@@ -153,10 +156,17 @@ def judge_documents(
         )
     )
     passed = rows.where(~F.col("base_failed"))
-    large = passed.groupBy("own").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).select("own", F.col("own").alias("kind"))
+    pairs = scratch.write(passed.groupBy("own").agg(F.count(F.lit(1)).alias("n")))
+    large = pairs.where(F.col("n") >= least)
+    pooled, total = pairs.agg(F.coalesce(F.sum(F.when(F.col("n") < least, F.col("n"))), F.lit(0)), F.sum("n")).first()
+    smallest = large.orderBy("n", "own").first() if 0 < pooled < least else None
+    if smallest:
+        large = large.where(F.col("own") != smallest["own"])
+    large = large.select("own", F.col("own").alias("kind"))
     grouped = passed.join(large, "own", "left").select("row", F.coalesce("kind", F.lit("")).alias("kind"), *values)
-    enough = grouped.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).select("kind")
-    judged = robust_distances(scratch.write(grouped.join(enough, "kind", "left_semi")), "kind", values)
+    if (total or 0) < LEAST_COMPARED:
+        grouped = grouped.limit(0)
+    judged = robust_distances(scratch.write(grouped), "kind", values)
     return rows.join(judged.select("row", "distance"), "row", "left").select(
         "doc_id", *COUNTS, "base_failed", "distance", (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= OUTLIER)).alias("kept")
     )

@@ -26,7 +26,7 @@ from tripstar.llm.vocabulary import WordCodes, load_vocabulary, vocabulary_path
 #: Words in the table that every task receives: a bound of about 20 MB.
 TABLE_WORDS = 200_000
 #: Distinct words a task counts before it passes them on.
-COUNTED_WORDS = 400_000
+COUNTED_WORDS = 150_000
 
 
 def distinct_words(docs: DataFrame, vocabulary: str | None = None, *, text_col: str = "text") -> DataFrame:

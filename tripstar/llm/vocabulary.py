@@ -125,7 +125,7 @@ class WordCodes(dict):
 
     LONGEST = 16
 
-    def __init__(self, vocabulary: Vocabulary, known: Iterable[tuple[str, bytes]] = (), limit: int = 200_000):
+    def __init__(self, vocabulary: Vocabulary, known: Iterable[tuple[str, bytes]] = (), limit: int = 100_000):
         super().__init__(known)
         self.vocabulary, self.given = vocabulary, len(self)
         self.limit = limit + self.given
