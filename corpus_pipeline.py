@@ -21,8 +21,14 @@ LEAST_SHARE = 1 / 3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one or two known languages, labelled with the main one."""
-    labelled = label_languages(docs, fit_language_model(docs))
+    """Documents in one or two known languages, labelled with the main one.
+
+    Where no document has a label to learn from, those with letters stay as they are.
+    """
+    model = fit_language_model(docs)
+    if not model.labels:
+        return docs.where(F.col("text").rlike("\\p{L}"))
+    labelled = label_languages(docs, model)
     known = labelled.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SHARE))
     return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
