@@ -139,7 +139,7 @@ def train(sample: list[tuple[str, str]], steps: int = 60, seed: int = 7) -> Lang
 class WordReader(dict):
     """Word -> row of its emissions, or -1 if it has no letter; keeps at most `limit` words."""
 
-    def __init__(self, model: LanguageModel, limit: int = 60_000):
+    def __init__(self, model: LanguageModel, limit: int = 300_000):
         super().__init__()
         self.model, self.limit = model, limit
         self.rows = np.zeros((1024, len(model.labels)), np.float32)
@@ -229,10 +229,11 @@ def label_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "t
                 column.extend(values)
         return pa.StructArray.from_arrays([pa.array(found[0], pa.string()), pa.array(found[1], pa.float64())], ["lang_pred", "score"])
 
-    # only the labels come back from Python, not the texts
+    # Only the labels come back from Python, not the texts. A filter on the labels would be
+    # pushed down with a second call of its own if the function were marked as deterministic.
     rest = without(docs, ["lang_pred", "score"])
-    rows = rest.select(F.struct(*rest.columns).alias("row"), labelled(rest[text_col].cast("string")).alias("found"))
-    return rows.select("row.*", "found.*")
+    found = labelled.asNondeterministic()(rest[text_col].cast("string"))
+    return rest.select(F.struct(*rest.columns).alias("row"), found.alias("found")).select("row.*", "found.*")
 
 
 def held_out(doc_id: F.Column) -> F.Column:
