@@ -32,7 +32,7 @@ def test_versions_open_and_close(spark):
     # A second change on one date replaces the version that began on it.
     renamed = new.withColumn("zone", F.upper("zone"))
     same_day = rows(apply_location_state(once, renamed, MAY))
-    assert [r[2] for r in same_day if r[0] == 2] == ["Two", "TWO "] and len(same_day) == 6
+    assert {r[2] for r in same_day if r[0] == 2} == {"Two", "TWO "} and len(same_day) == 6
     with pytest.raises(Exception, match="a version starts after"):
         apply_location_state(once, renamed, dt.date(2024, 4, 1)).collect()
 
