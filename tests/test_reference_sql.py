@@ -4,7 +4,7 @@ import pytest
 
 from oracle import assert_same_rows, duckdb_rows
 from tripstar import jobs
-from tripstar.plans import analytics, history, increments, quality, staging, star
+from tripstar.plans import analytics, fleet, history, increments, quality, redelivery, staging, star
 from tripstar.sources.lookup import ZONE_LOOKUP_LOAD_SQL
 
 
@@ -29,6 +29,9 @@ CASES = {
     "dq_failures_by_vendor": (jobs.dq_failures_by_vendor, quality.DQ_FAILURES_BY_VENDOR_SQL, None),
     "incremental_load": (jobs.incremental_load, increments.EXTENDED_FACT_SQL, _fact_rows),
     "reload_trip_days": (jobs.reload_trip_days, increments.REPLACED_DAYS_FACT_SQL, _fact_rows),
+    "report_changes_by_load": (jobs.report_changes_by_load, increments.REPORT_CHANGES_SQL, None),
+    "redelivered_trips": (jobs.redelivered_trips, redelivery.REDELIVERED_TRIPS_SQL, None),
+    "trips_under_way_hourly": (jobs.trips_under_way_hourly, fleet.TRIPS_UNDER_WAY_HOURLY_SQL, None),
     "dim_location_history": (jobs.dim_location_history, history.DIM_LOCATION_HISTORY_SQL, None),
     "fare_total_audit": (jobs.fare_total_audit, analytics.FARE_TOTAL_AUDIT_SQL, None),
     "out_of_window_trips": (jobs.out_of_window_trips, analytics.OUT_OF_WINDOW_TRIPS_SQL, None),

@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstar import __version__
-from tripstar.plans import analytics, history, increments, insights, load, quality, star
+from tripstar.plans import analytics, fleet, history, increments, insights, load, quality, redelivery, star
 from tripstar.plans import staging as staging_plans
+from tripstar.plans.compaction import compact_fact
 from tripstar.plans.dataset import TripTables
 from tripstar.plans.totals import DAILY_TOTALS, report_from_totals
 from tripstar.plans.warehouse import Warehouse
@@ -269,6 +270,34 @@ def reload_trip_days(
     return increments.load_further_files(wh, [t.text_path], t.optional_lookup(t.lookup_path), t.window, days=days)
 
 
+def report_changes_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What replacing a week's trips with the text export's changed in the daily report."""
+    t = _tables(spark, data_dir)
+    wh, _ = _refreshed(spark, data_dir, "report-changes")
+    lookup = t.optional_lookup(t.lookup_path)
+    increments.load_further_files(wh, [t.text_path], lookup, t.window, days=increments.REPLACED_WEEK)
+    return increments.report_changes(wh)
+
+
+def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small files that two loads left in the fact; files per pickup date before and after."""
+    t = _tables(spark, data_dir)
+    wh, _ = _refreshed(spark, data_dir, "compacted")
+    increments.load_further_files(wh, [t.text_path], t.optional_lookup(t.lookup_path), t.window)
+    return compact_fact(wh)
+
+
+def redelivered_trips(
+    spark: SparkSession, data_dir: str, published: increments.Window = redelivery.EARLIER_WINDOW
+) -> DataFrame:
+    """Trips of both files that a fact published for an earlier window already holds."""
+    t = _tables(spark, data_dir)
+    wh = _warehouse(spark, data_dir, "redelivered-trips")
+    wh.publish({"fact_trips": load.write_fact(wh, star.fact_rows(star.valid_trips(t.staging(), published), t.load_ts))})
+    redelivery.store_trip_hashes(wh, wh.table("fact_trips"))
+    return redelivery.redelivered_trips(wh, star.valid_trips(t.staging_files(), t.window))
+
+
 def backfill_months(spark: SparkSession, data_dir: str, first: str = "2023-12", last: str = "2024-02") -> DataFrame:
     """Load a period month by month, each month with its own window; trips and revenue per month."""
     t = _tables(spark, data_dir)
@@ -418,6 +447,12 @@ def trip_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.trip_duration_histogram(_tables(spark, data_dir).fact())
 
 
+def trips_under_way_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips under way at once in every hour of the load window: peak, when, and mean."""
+    t = _tables(spark, data_dir)
+    return fleet.trips_under_way_hourly(t.fact(), t.window)
+
+
 def avg_speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean speed per pickup hour."""
     return analytics.avg_speed_by_hour(_tables(spark, data_dir).fact())

@@ -758,8 +758,8 @@ WHERE {VALID_TRIPS_CONDITION_SQL} AND total_amount <> {_PARTS_TOTAL_SQL}
 # --------------------------------------------------------------------------- daily report
 
 
-DAILY_REPORT_SQL = f"""
-WITH {_RELATIONS}
+# The report over any relation named fact.
+REPORT_OF_FACT_SQL = f"""
 SELECT CAST(pickup_datetime AS DATE) AS report_date, COUNT(*) AS trips_count,
        CAST(SUM(total_amount) AS DECIMAL(28,4)) AS total_revenue,
        {duckdb_exact_avg("total_amount", 4, 8, 22)} AS avg_trip_amount,
@@ -767,6 +767,7 @@ SELECT CAST(pickup_datetime AS DATE) AS report_date, COUNT(*) AS trips_count,
        {duckdb_exact_avg("trip_duration_minutes", 2, 6, 22)} AS avg_trip_duration_minutes
 FROM fact GROUP BY 1 ORDER BY 1
 """
+DAILY_REPORT_SQL = f"WITH {_RELATIONS} {REPORT_OF_FACT_SQL}"
 
 
 def cumulative_daily_revenue(report: DataFrame) -> DataFrame:

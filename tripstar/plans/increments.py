@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripstar.operators.setops import insert_if_absent
 from tripstar.plans import star
+from tripstar.plans.analytics import REPORT_OF_FACT_SQL
 from tripstar.plans.load import (
     DIMENSION_IDS,
     WAREHOUSE_TABLES,
@@ -24,7 +25,7 @@ from tripstar.plans.load import (
 )
 from tripstar.plans.quality import data_quality_results
 from tripstar.plans.staging import STAGING_RAW_SQL, STAGING_TEXT_SQL, stage_files
-from tripstar.plans.totals import DAILY_TOTALS, add_totals, daily_totals
+from tripstar.plans.totals import DAILY_TOTALS, add_totals, daily_totals, report_from_totals
 from tripstar.plans.warehouse import Warehouse
 from tripstar.schema import DEFAULT_WINDOW
 from tripstar.session import run_timestamp
@@ -167,6 +168,28 @@ def return_to_previous_load(wh: Warehouse, keep: int = 3) -> DataFrame:
     return rows
 
 
+def report_changes(wh: Warehouse) -> DataFrame:
+    """Report dates that the latest load added, removed or changed, with trips and revenue before and after.
+
+    Both reports come from the totals that each load stored; no trip is read. Before the first
+    load the report was empty.
+    """
+    loads = {load.load_id: load for load in wh.loads()}
+    latest = list(loads.values())[-1]
+    now = report_from_totals(wh.read_path(latest.paths[DAILY_TOTALS]))
+    earlier = loads.get(latest.previous)
+    was = report_from_totals(wh.read_path(earlier.paths[DAILY_TOTALS])) if earlier else now.limit(0)
+    rows = [df.select("report_date", F.struct(*df.columns).alias(side)) for df, side in ((was, "was"), (now, "now"))]
+    changed = rows[0].join(rows[1], "report_date", "full").where(~F.col("was").eqNullSafe(F.col("now")))
+    return changed.select(
+        "report_date",
+        F.col("was.trips_count").alias("trips_before"),
+        F.col("now.trips_count").alias("trips_after"),
+        F.col("was.total_revenue").alias("revenue_before"),
+        F.col("now.total_revenue").alias("revenue_after"),
+    )
+
+
 _TEXT_FACT_SQL = f"WITH {star.reference_relations(STAGING_TEXT_SQL)} SELECT * FROM fact"
 _RAW_FACT_SQL = f"WITH {star.reference_relations(STAGING_RAW_SQL)} SELECT * FROM fact"
 
@@ -180,3 +203,13 @@ REPLACED_DAYS_FACT_SQL = f"""
 SELECT * FROM ({_RAW_FACT_SQL}) WHERE NOT {_IN_WEEK_SQL}
 UNION ALL SELECT * FROM ({_TEXT_FACT_SQL}) WHERE {_IN_WEEK_SQL}
 """
+
+# What that replacement changed in the daily report.
+REPORT_CHANGES_SQL = f"""
+WITH was AS (WITH fact AS ({_RAW_FACT_SQL}) {REPORT_OF_FACT_SQL}),
+now AS (WITH fact AS ({REPLACED_DAYS_FACT_SQL}) {REPORT_OF_FACT_SQL})
+SELECT COALESCE(w.report_date, n.report_date) AS report_date, w.trips_count AS trips_before, n.trips_count AS trips_after,
+       w.total_revenue AS revenue_before, n.total_revenue AS revenue_after
+FROM was w FULL JOIN now n ON w.report_date = n.report_date
+WHERE w IS DISTINCT FROM n
+"""

@@ -54,16 +54,21 @@ def write_fact(wh: Warehouse, trips: DataFrame, rows_per_file: int | None = None
     return path
 
 
-def fact_date_layout(fact: DataFrame) -> DataFrame:
-    """Rows, files and bytes per pickup-date folder of a stored fact, from file metadata.
+def fact_files(fact: DataFrame) -> DataFrame:
+    """Path, rows and bytes of each file of a stored fact, without reading any of its columns.
 
-    `fact` must be a scan of the stored fact. Rows are counted per (date, file) first,
-    partially combined, then per date.
+    `fact` must be a scan of the stored fact.
     """
-    per_file = fact.select(
-        "pickup_date_id", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size")
-    ).groupBy("pickup_date_id", "_file").agg(F.count(F.lit(1)).alias("_rows"), F.max("_size").alias("_size"))
-    return per_file.groupBy("pickup_date_id").agg(
+    return (
+        fact.select("pickup_date_id", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size"))
+        .groupBy("pickup_date_id", "_file")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.max("_size").alias("_size"))
+    )
+
+
+def fact_date_layout(fact: DataFrame) -> DataFrame:
+    """Rows, files and bytes per pickup-date folder of a stored fact, from file metadata."""
+    return fact_files(fact).groupBy("pickup_date_id").agg(
         F.sum("_rows").cast("long").alias("rows"),
         F.count(F.lit(1)).cast("long").alias("files"),
         F.sum("_size").cast("long").alias("bytes"),

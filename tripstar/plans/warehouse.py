@@ -89,6 +89,7 @@ class Warehouse:
         sort_by: Sequence[str] = (),
         clustered: bool = False,
         in_place: bool = False,
+        rows_per_file: int = MAX_RECORDS_PER_FILE,
     ) -> str:
         """Write df to a fresh folder for table `name` and return the folder.
 
@@ -100,6 +101,7 @@ class Warehouse:
         `clustered`, df is already spread evenly over tasks: each task sorts its own rows
         and writes one file per partition value it holds, without another shuffle. With
         `in_place`, each task writes its rows as they are (a map-only write of a scan).
+        Files of a partitioned table hold at most `rows_per_file` rows; 0 sets no bound.
         """
         path = self.new_path(name)
         self._written.append(path)
@@ -111,7 +113,7 @@ class Warehouse:
         else:
             out = df if clustered else df.hint("rebalance", partition_by)
             out = out.sortWithinPartitions(partition_by, *sort_by)
-            out.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(partition_by).parquet(path)
+            out.write.option("maxRecordsPerFile", rows_per_file).partitionBy(partition_by).parquet(path)
         return path
 
     # ------------------------------------------------------------------ publishing
