@@ -1,5 +1,6 @@
 """Token ids, decoded texts, token counts and packed sequences against the tokenizers library."""
 
+import random
 import struct
 from collections import defaultdict
 
@@ -7,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tripstar.llm.packing import OpenSequences, pack_documents, packed_pieces
-from tripstar.llm.token_counts import TokenCounter, count_tokens, document_token_counts
+from tripstar.llm.token_counts import PairMerger, TokenCounter, count_tokens, document_token_counts
 from tripstar.llm.tokens import decode_documents, encode_documents, token_round_trip
 from tripstar.llm.vocabulary import load_vocabulary, vocabulary_path
 
@@ -69,6 +70,17 @@ def test_counter_starts_anew_when_full(library):
         assert counter.count([text]) == [len(expected(library, text))]
 
 
+def test_long_words_are_counted_like_short_ones(library):
+    rng = random.Random(1)
+    merger = PairMerger(load_vocabulary(vocabulary_path()))
+    alphabets = ["abcdefghijklmnopqrstuvwxyz", "etaoin", "ab", "a", "日本語の文é"]
+    words = ["".join(rng.choices(letters, k=n)) for letters in alphabets for n in (1, 2, 3, 60, 501, 3000)]
+    wanted = [len(expected(library, w)) for w in words]
+    encoded = [w.encode() for w in words]
+    assert [merger.count_long(w) for w in encoded] == merger.count_short(encoded).tolist() == wanted
+    assert merger.count(encoded).tolist() == wanted
+
+
 def check_packing(pieces, texts, library, capacity):
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:

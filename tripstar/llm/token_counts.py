@@ -3,12 +3,17 @@
 Words that a worker has not seen are laid end to end in one numpy array of symbols. Each step
 merges the lowest-ranked pair of every word at the same time, until no word has a pair left.
 What remains of a word is its number of tokens.
+
+A long word needs too many steps to go over all of it in each. Its symbols are chained instead, and
+each step touches only the places where its pair occurs.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +26,8 @@ from tripstar.llm.vocabulary import Vocabulary, load_vocabulary, vocabulary_path
 
 CONTEXT_TOKENS = 1024
 NO_PAIR = np.iinfo(np.int64).max
+# Bytes from which a word's symbols are chained; both ways count alike.
+LONG_WORD = 500
 
 
 class PairMerger:
@@ -37,6 +44,70 @@ class PairMerger:
 
     def count(self, words: list[bytes]) -> np.ndarray:
         """The number of symbols left of each word; words are not empty."""
+        long = np.fromiter((len(w) >= LONG_WORD for w in words), bool, len(words))
+        if not long.any():
+            return self.count_short(words)
+        counts = np.zeros(len(words), np.int64)
+        counts[long] = [self.count_long(w) for w in words if len(w) >= LONG_WORD]
+        if not long.all():
+            counts[~long] = self.count_short([w for w in words if len(w) < LONG_WORD])
+        return counts
+
+    def pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank of each pair of symbols, and its place in the merge table."""
+        keys = left * self.width + right
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.ranks[at], NO_PAIR), at
+
+    def count_long(self, word: bytes) -> int:
+        """The number of symbols left of one word, in time that hardly grows faster than its length."""
+        symbols = np.append(self.of_byte[np.frombuffer(word, np.uint8)], -1)  # the end pairs with nothing
+        end = len(word)
+        after, before = np.arange(1, end + 2), np.arange(-1, end)
+        ranks = np.full(end + 1, NO_PAIR)  # of the pair that begins at each place
+        waiting: dict[int, list[np.ndarray]] = defaultdict(list)
+        order: list[int] = []
+
+        def note(places: np.ndarray) -> None:
+            """Look up the pairs that begin at these places and queue them by rank."""
+            found, _ = self.pairs(symbols[places], symbols[after[places]])
+            found[after[places] == end] = NO_PAIR
+            ranks[places] = found
+            places, found = places[found != NO_PAIR], found[found != NO_PAIR]
+            if len(places):
+                by_rank = np.argsort(found, kind="stable")
+                places, found = places[by_rank], found[by_rank]
+                cuts = np.flatnonzero(np.diff(found, prepend=-1))
+                for rank, start, stop in zip(found[cuts].tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(found)]):
+                    if rank not in waiting:
+                        heappush(order, rank)
+                    waiting[rank].append(places[start:stop])
+
+        note(np.arange(end))
+        left = end
+        while order:
+            rank = heappop(order)
+            hits = np.unique(np.concatenate(waiting.pop(rank)))
+            hits = hits[ranks[hits] == rank]  # others were merged away or have a new neighbour
+            if not len(hits):
+                continue
+            # of overlapping equal pairs, as in "aaa", every second one merges
+            position = np.arange(len(hits))
+            chained = np.append(False, after[hits[:-1]] == hits[1:])
+            run = np.maximum.accumulate(np.where(chained, 0, position))
+            hits = hits[(position - run) % 2 == 0]
+            gone = after[hits]
+            symbols[hits] = self.merged[self.pairs(symbols[hits[:1]], symbols[gone[:1]])[1]]
+            ranks[gone] = NO_PAIR
+            after[hits] = after[gone]
+            before[after[hits]] = hits
+            left -= len(hits)
+            previous = before[hits]
+            note(np.unique(np.concatenate([hits, previous[previous >= 0]])))
+        return left
+
+    def count_short(self, words: list[bytes]) -> np.ndarray:
+        """As count, going over all of every word in each step."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         counts, active = lengths.copy(), np.arange(len(words))
         symbols = self.of_byte[np.frombuffer(b"".join(words), np.uint8)]
