@@ -22,13 +22,15 @@ ASSIGN = r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][E
 ASSIGNED = r"""^[A-Za-z_]+["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)$"""
 ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}+"
-#: Tokens that the models judge: long, and with both letters and digits.
-TOKEN = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+#: Tokens that the models judge, if they hold a letter: plain numbers and rules of dashes are no keys.
+TOKEN = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+"
 
 #: Characters the models know, with one more place for all others.
 ALPHABET = "".join(map(chr, range(33, 127)))
 #: A token is random when its log-likelihood ratio is at least this much in all.
 LEAST_LOG_RATIO = 12.0
+#: Without any digit it needs this much per character as well, which folder paths and class names don't reach.
+LEAST_WITHOUT_DIGITS = 1.5
 #: About how many documents lend their words and checksums to train the models.
 SAMPLED_DOCUMENTS = 2000
 
@@ -81,6 +83,12 @@ def log_ratio(value: Column, ratios: list[float]) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), lambda total, i: total + F.get(table, pair(i)))
 
 
+def looks_random(value: Column, ratios: list[float]) -> Column:
+    """Whether a string is far likelier to be random than an ordinary identifier."""
+    per_character = F.when(value.rlike("[0-9]"), 0.0).otherwise(LEAST_WITHOUT_DIGITS)
+    return log_ratio(value, ratios) >= F.greatest(F.lit(LEAST_LOG_RATIO), per_character * F.length(value))
+
+
 def base_secrets(text: Column) -> Column:
     """Spans of the known formats: assigned values of 6 or more characters, access keys, hex strings."""
     assigned = find_spans(text, ASSIGN, "assign", F.contains(text, F.lit("=")) | F.contains(text, F.lit(":")))
@@ -95,9 +103,9 @@ def find_secrets(docs: DataFrame, ratios: list[float], *, text_col: str = "text"
     """
     rest = without(docs, ["base", "secrets"])
     text = F.coalesce(rest[text_col].cast("string"), F.lit(""))
-    tokens = F.filter(find_spans(text, TOKEN, "random"), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]"))
+    tokens = F.filter(find_spans(text, TOKEN, "random"), lambda s: s["value"].rlike("[A-Za-z]"))
     found = rest.withColumn("base", base_secrets(text)).withColumn("secrets", apart_from(tokens, F.col("base")))
-    random = F.filter("secrets", lambda s: log_ratio(s["value"], ratios) >= LEAST_LOG_RATIO)
+    random = F.filter("secrets", lambda s: looks_random(s["value"], ratios))
     return found.withColumn("secrets", F.concat("base", random))
 
 
