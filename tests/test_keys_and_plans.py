@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 from conftest import LOAD_TS
 from pyspark.sql import functions as F
 
-from tripstar.operators.keys import in_total_order, with_content_numbers, with_row_numbers
+from tripstar.operators.keys import in_total_order, with_content_numbers, with_numbers_by_cell, with_row_numbers
 from tripstar.plans import analytics, load, quality, star
 from tripstar.plans.dataset import TripTables
 from tripstar.plans.warehouse import Warehouse
@@ -78,6 +78,37 @@ def test_stored_fact_files_cover_few_zones_and_payment_types(spark, tmp_path):
         assert 0 < read < 16_000 * 0.45, column
 
 
+def test_fact_is_numbered_with_one_shuffle_of_its_rows(spark, small_dir):
+    trips = TripTables(spark, small_dir, load_ts=LOAD_TS).fact()
+    fact, used = with_numbers_by_cell(trips, "trip_id", star.fact_order(), *star.fact_cells())
+    plan = _plan(fact)
+    # Rows come straight from the files, not from a stored copy; the only other input is the small plan.
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan)) == 1 and len(used) == 1
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+    expected = star.fact_trips(TripTables(spark, small_dir, load_ts=LOAD_TS).valid(), LOAD_TS)
+    assert fact.exceptAll(expected).count() == 0 and fact.count() == expected.count()
+
+
+def test_numbers_by_cell_spread_many_copies(spark, tmp_path):
+    # Made-up trips: one trip copied 3000 times, one payment type missing, the rest in small cells.
+    trips = spark.range(9_000).selectExpr(
+        "IF(id < 3000, -1, id) AS k"
+    ).selectExpr(
+        "CAST(20240105 + pmod(k, 3) AS INT) AS pickup_date_id",
+        "CAST(IF(k % 4 = 0, NULL, pmod(k, 4)) AS INT) AS payment_type_id",
+        "CAST(pmod(hash(k, 2), 256) AS INT) AS pickup_location_id",
+        "CAST(pmod(hash(k, 3), 256) AS INT) AS dropoff_location_id",
+        "md5(string(k)) AS source_row_hash", "0 AS tip_amount", "0 AS tolls_amount",
+    )
+    fact, used = with_numbers_by_cell(trips, "trip_id", star.fact_order(), *star.fact_cells(), rows=500, after=7)
+    expected = with_content_numbers(trips, "trip_id", list(star.fact_order().values())).withColumn("trip_id", F.col("trip_id") + 7)
+    assert sorted(map(str, fact.collect())) == sorted(map(str, expected.collect()))
+    assert len(used) == 2
+    assert max(r["count"] for r in fact.groupBy(F.spark_partition_id()).count().collect()) < 1500
+    stored = Warehouse(spark, str(tmp_path / "wh"))
+    assert stored.read_path(load.write_fact(stored, trips, 500, 7)).exceptAll(expected.select("trip_id", *trips.columns)).count() == 0
+
+
 def test_quality_report_scans_staging_once(spark, small_dir):
     t = TripTables(spark, small_dir, load_ts=LOAD_TS)
     plan = _plan(quality.data_quality_results(t.staging(), LOAD_TS))
