@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from conftest import LOAD_TS
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from trip_rows import boundary_rows, write_lookup, write_trips
 
@@ -104,3 +105,25 @@ def test_redelivered_trips_are_found_without_moving_stored_hashes(spark, tmp_pat
         spark.conf.unset(setting)
     # The stored hashes come last in the plan, and nothing below their sort moves them.
     assert "Bucketed: true" in plan and plan.rindex("Exchange") < plan.rindex("Sort [")
+
+
+def test_compaction_shuffles_each_trip_once(spark, tmp_path):
+    # Made-up trips of one day in two small loads.
+    trips = spark.range(400).selectExpr(
+        "20240105 AS pickup_date_id", "1 AS payment_type_id", "CAST(id % 9 AS INT) AS pickup_location_id",
+        "2 AS dropoff_location_id", "md5(string(id)) AS source_row_hash", "0 AS tip_amount", "0 AS tolls_amount",
+    )
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    fact = wh.read_path([load.write_fact(wh, trips), load.write_fact(wh, trips, after=400)])
+    files = load.fact_files(fact)
+    crowded = [Row(pickup_date_id=20240105, rows=800, pieces=1)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the fact were large
+    try:
+        merged = compaction._merged_rows(fact, crowded, files)
+        plan = spark._jvm.PythonSQLUtils.explainString(merged._jdf.queryExecution(), "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    outer = plan[: plan.index("BroadcastExchange")]
+    assert "BroadcastHashJoin" in outer and outer.count("Exchange") == 1
+    assert merged.exceptAll(fact).count() == 0 and merged.count() == 800

@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripstar.plans import star
 from tripstar.plans.load import fact_files
 from tripstar.plans.warehouse import Warehouse
 
@@ -39,7 +40,9 @@ def _merged_rows(fact: DataFrame, crowded: list, files: DataFrame) -> DataFrame:
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
     piece = F.expr("cast(_first + (_before + _row) * _pieces div _total as int)")
-    return rows.join(places, "_file").repartitionById(first[-1], piece).select(*fact.columns)
+    # One small row per file goes to every task, so that each trip is shuffled once.
+    placed = star.with_packed_hash(rows.join(F.broadcast(places), "_file")).repartitionById(first[-1], piece)
+    return star.with_hash_text(placed).select(*fact.columns)
 
 
 def compact_fact(wh: Warehouse, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
