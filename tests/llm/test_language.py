@@ -76,3 +76,20 @@ def test_long_runs_of_letters_are_read_whole(model):
     long = "q" * 100 + "schen" * 40
     assert reader[long] >= 0 and long not in reader
     assert reader.label([long])[0] != reader.label(["q" * 100])[0] or (reader.rows[reader[long]] != reader.rows[reader["q" * 100]]).any()
+
+
+def test_long_texts_are_weighed_in_blocks(model, monkeypatch):
+    # made-up texts: two long ones, an empty one and a short one
+    texts = ["the house und der Hund " * 9000, "", "le chat et la souris " * 5000, "the end"]
+    whole = model.reader.label(texts)
+    chains = []
+
+    def noted(emissions, *rest):
+        chains.append(emissions.shape[1])
+        return forward_backward(emissions, *rest)
+
+    monkeypatch.setattr("tripstar.llm.language.forward_backward", noted)
+    monkeypatch.setattr("tripstar.llm.language.ROWS_AT_ONCE", 7, raising=False)
+    labels, scores = model.reader.label(texts)
+    assert max(chains) == 7 and len(chains) > 10
+    assert labels == whole[0] and np.allclose(scores, whole[1])

@@ -32,6 +32,8 @@ FEATURES = 1 << 17
 LONGEST_KEPT = 60
 #: Words per row in forward-backward, and how many words of context a row has on either side.
 ROW_WORDS, CONTEXT = 256, 32
+#: Rows weighed at once; bounds a task's memory.
+ROWS_AT_ONCE = 512
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -139,7 +141,7 @@ def train(sample: list[tuple[str, str]], steps: int = 60, seed: int = 7) -> Lang
 class WordReader(dict):
     """Word -> row of its emissions, or -1 if it has no letter; keeps at most `limit` words."""
 
-    def __init__(self, model: LanguageModel, limit: int = 300_000):
+    def __init__(self, model: LanguageModel, limit: int = 150_000):
         super().__init__()
         self.model, self.limit = model, limit
         self.rows = np.zeros((1024, len(model.labels)), np.float32)
@@ -178,19 +180,24 @@ class WordReader(dict):
     def _shares(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """texts x labels. All texts form one stream, cut into rows that overlap by their context."""
         total = len(words)
+        ends = np.cumsum(lengths)
         first = np.zeros(total, bool)
-        first[(np.cumsum(lengths) - lengths)[lengths > 0]] = True
-        rows = -(-total // ROW_WORDS)
-        at = np.arange(-CONTEXT, ROW_WORDS + CONTEXT)[:, None] + np.arange(rows) * ROW_WORDS
-        inside = (at >= 0) & (at < total)
-        at = at.clip(0, total - 1)
-        starts = first[at] | ~inside
-        starts[1:] |= ~inside[:-1]
-        probability = forward_backward(self.rows[words[at]], starts, self.model.transitions)[0]
-        own = probability[CONTEXT:-CONTEXT].transpose(1, 0, 2).reshape(-1, len(self.model.labels))[:total]
-        document = np.repeat(np.arange(len(lengths)), lengths)
-        sums = [np.bincount(document, own[:, k], len(lengths)) for k in range(own.shape[1])]
-        return np.stack(sums, axis=1) / np.maximum(lengths, 1)[:, None]
+        first[(ends - lengths)[lengths > 0]] = True
+        sums = np.zeros((len(lengths), len(self.model.labels)))
+        for start in range(0, total, ROWS_AT_ONCE * ROW_WORDS):
+            stop = min(start + ROWS_AT_ONCE * ROW_WORDS, total)
+            at = np.arange(-CONTEXT, ROW_WORDS + CONTEXT)[:, None] + np.arange(start, stop, ROW_WORDS)
+            inside = (at >= 0) & (at < total)
+            at = at.clip(0, total - 1)
+            starts = first[at] | ~inside
+            starts[1:] |= ~inside[:-1]
+            probability = forward_backward(self.rows[words[at]], starts, self.model.transitions)[0]
+            own = probability[CONTEXT:-CONTEXT].transpose(1, 0, 2).reshape(-1, sums.shape[1])[: stop - start]
+            document = np.searchsorted(ends, np.arange(start, stop), side="right")
+            low, high = document[0], document[-1] + 1
+            for k in range(sums.shape[1]):
+                sums[low:high, k] += np.bincount(document - low, own[:, k], high - low)
+        return sums / np.maximum(lengths, 1)[:, None]
 
 
 def fit_language_model(
