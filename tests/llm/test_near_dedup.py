@@ -1,9 +1,12 @@
 """Near-duplicate classes against all pairs of documents; signatures against the similarity they estimate."""
 
+import os
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from tripstar.llm.frames import SHUFFLE_CLEANUP, Scratch
 from tripstar.llm.near_dedup import document_classes, drop_near_duplicates, near_duplicate_classes, odd_sketches, shingles, signatures
 
 SCHEMA = "doc_id long, text string, node string, kept string"
@@ -127,3 +130,15 @@ def test_documents(spark, odd_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
     got = {r.doc_id: r.class_id for r in document_classes(spark, odd_dir).collect()}
     assert got == brute_force(texts)
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {f for folder in disk.localDirsString() for _, _, files in os.walk(folder) for f in files if f.startswith("shuffle_")}
+
+    before, setting = shuffled(), spark.conf.get(SHUFFLE_CLEANUP)
+    counts = Scratch(spark).write(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    assert shuffled() <= before and spark.conf.get(SHUFFLE_CLEANUP) == setting
+    assert sorted(r["count"] for r in counts.collect()) == [142] + [143] * 6

@@ -257,7 +257,8 @@ def near_duplicate_classes(
 
     # one node for all copies of a text
     copies = signed.groupBy("copy_a", "copy_b").agg(F.min("row").alias("node"))
-    texts = scratch.write(signed.select("row", "copy_a", "copy_b").join(copies, ["copy_a", "copy_b"]).select("row", "node"))
+    texts = signed.select("row", "doc_id", "copy_a", "copy_b").join(copies, ["copy_a", "copy_b"])
+    texts = scratch.write(texts.select("row", "doc_id", "node"))
     originals = texts.where("row = node").select("node")
     keyed = signed.select(F.col("row").alias("node"), F.size("shingles").alias("held"), F.explode("bands").alias("bucket"))
     keyed = keyed.join(originals, "node", "left_semi")
@@ -267,6 +268,7 @@ def near_duplicate_classes(
     sets = scratch.write(
         signed.select(F.col("row").alias("node"), "shingles", *SKETCH).join(central, "node", "left_semi")
     )
+    scratch.drop(signed)
 
     waiting = members.join(central, "node").join(sets.select("node", *SKETCH), "node")
     waiting = scratch.write(waiting.select("bucket", "node", "held", "centrality", F.col("node").alias("class"), *SKETCH))
@@ -289,9 +291,8 @@ def near_duplicate_classes(
             apart = rest.groupBy("bucket").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b")
             waiting = scratch.write(rest.join(apart, "bucket", "left_semi").select(*waiting.columns))
 
-    grouped = texts.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     scratch.drop(sets)
-    grouped = scratch.write(signed.select("row", "doc_id").join(grouped, "row").select("row", "doc_id", "class"))
+    grouped = scratch.write(texts.join(classes, "node", "left").select("row", "doc_id", F.coalesce("class", "node").alias("class")))
     sizes = grouped.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return grouped.join(sizes, "class").select("doc_id", "class_id", "class_size", (F.col("row") == F.col("class")).alias("kept"))
 
