@@ -8,6 +8,7 @@ from conftest import LOAD_TS
 from pyspark.sql import functions as F
 
 from tripstar.operators.keys import in_total_order, with_content_numbers, with_numbers_by_cell, with_row_numbers
+from tripstar.operators.quality import ForeignKey, orphan_keys
 from tripstar.plans import analytics, load, quality, star
 from tripstar.plans.dataset import TripTables
 from tripstar.plans.warehouse import Warehouse
@@ -176,3 +177,14 @@ def test_report_view_aggregates_before_a_broadcast_join(spark, small_dir, tmp_pa
     # The fact is aggregated by its date key, and that aggregate meets dim_date.
     assert re.search(r"Keys \[1\]: \[pickup_date_id#\d+\]\nFunctions \[5\]: \[partial_count", plan)
     assert re.search(r"Left keys \[1\]: \[pickup_date_id#\d+\]", plan)
+
+
+def test_orphan_search_counts_columns_without_copying_rows(spark):
+    # Made-up fact: one row in ten points at no vendor, some at none at all.
+    fact = spark.range(100).selectExpr("CAST(IF(id % 7 = 0, NULL, id % 10) AS int) AS vendor_id", "CAST(id % 3 AS int) AS zone_id")
+    vendors, zones = spark.range(9).toDF("vendor_id"), spark.range(3).toDF("zone_id")
+    keys = [ForeignKey("vendor_id", "vendors", vendors, "vendor_id"), ForeignKey("zone_id", "zones", zones, "zone_id")]
+    orphans = orphan_keys(spark, fact, keys)
+    expected = sum(i % 7 != 0 and i % 10 == 9 for i in range(100))
+    assert [tuple(r) for r in orphans.collect()] == [("vendor_id", "vendors", expected), ("zone_id", "zones", 0)]
+    assert "Generate" not in _plan(orphans)
