@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 from conftest import LOAD_TS
 from pyspark.sql import functions as F
 
@@ -188,3 +189,13 @@ def test_orphan_search_counts_columns_without_copying_rows(spark):
     expected = sum(i % 7 != 0 and i % 10 == 9 for i in range(100))
     assert [tuple(r) for r in orphans.collect()] == [("vendor_id", "vendors", expected), ("zone_id", "zones", 0)]
     assert "Generate" not in _plan(orphans)
+
+
+def test_warehouse_tables_are_stored_compactly(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    rows = spark.range(1000).selectExpr("id", "id % 3 AS part")
+    for options in ({}, {"in_place": True}, {"partition_by": "part"}):
+        path = wh.write("rows", rows, **options)
+        files = list(Path(urlparse(path).path).rglob("*.parquet"))
+        assert files
+        assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
