@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from tripstar.llm.packing import OpenSequences, pack_documents, packed_pieces
 from tripstar.llm.token_counts import PairMerger, TokenCounter, count_tokens, document_token_counts
 from tripstar.llm.tokens import decode_documents, encode_documents, token_round_trip
-from tripstar.llm.vocabulary import load_vocabulary, vocabulary_path
+from tripstar.llm.vocabulary import load_vocabulary, vocabulary_path, word_codes
 
 SCHEMA = "doc_id long, text string, ids string, n_tokens string, piece string"
 
@@ -150,3 +150,16 @@ def test_reports_on_documents_with_nulls(spark, odd_dir, library):
         assert trips[doc_id].n_tokens == len(ids)
         assert trips[doc_id].ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert trips[doc_id].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+
+
+def test_packing_encodes_each_word_of_a_rich_vocabulary_once(monkeypatch):
+    # 150,000 made-up words, met twice
+    codes, encoded = word_codes(vocabulary_path()), []
+    monkeypatch.setattr(codes.vocabulary, "packed", lambda word: encoded.append(word) or b"")
+    words = [f" made{i}" for i in range(150_000)]
+    try:
+        for word in words * 2:
+            codes[word]
+    finally:
+        word_codes.cache_clear()
+    assert len(encoded) == len(words)

@@ -19,6 +19,9 @@ from itertools import islice
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
+#: Words that one Python worker keeps with their codes, up to about 150 MB.
+WORKER_WORDS = 600_000
+
 #: Characters with the Unicode property White_Space.
 WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
@@ -147,5 +150,5 @@ class WordCodes(dict):
 
 @lru_cache(maxsize=2)
 def word_codes(path: str) -> WordCodes:
-    """The codes that all tasks of one Python worker share."""
-    return WordCodes(load_vocabulary(path))
+    """The codes that all tasks of one Python worker share, for a worker that holds no other table of words."""
+    return WordCodes(load_vocabulary(path), limit=WORKER_WORDS)
